@@ -22,7 +22,6 @@ completed by the next run without lost or doubled rows.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -64,7 +63,6 @@ class LoadSettings:
     codec: str = DEFAULT_CODEC
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE
     row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES
-    replace_parallelism: int = 8
 
     def writer(self) -> dict:
         return {
@@ -125,40 +123,69 @@ def _replace_batch(spark: SparkSession, curated: DataFrame, database: str, table
     columns = ", ".join(f"`{c}`" for c in (*TABLE_DATA_COLUMNS, PARTITION_COLUMNS[1]))
     spark.sql(
         f"INSERT OVERWRITE TABLE {table_name(database, table)} "
-        f"PARTITION (`{PARTITION_COLUMNS[0]}` = {string_literal(batch)}) "
+        f"PARTITION (`{PARTITION_COLUMNS[0]}` = {string_literal(batch)}, `{PARTITION_COLUMNS[1]}`) "
         f"SELECT {columns} FROM {{rows}}",
         rows=curated,
     )
 
 
-def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_path: str, database: str,
+def _stale_batches(spark: SparkSession, curated: DataFrame, database: str, table: str,
+                   batches: list[str]) -> list[str]:
+    """Batches whose published days include a day their new rows no longer have.
+
+    Only those need a whole-batch replacement; every other batch is fully
+    replaced by overwriting the (batch, day) partitions its new rows write.
+    The published days come from the catalog, pruned to these batches; the
+    new days from a projection of the new rows onto the two partition columns.
+    """
+    if not batches:
+        return []
+    old = (
+        spark.table(table_name(database, table))
+        .where(F.col("batch").isin(batches))
+        .select(*PARTITION_COLUMNS)
+        .distinct()
+    )
+    new = curated.select(*PARTITION_COLUMNS).distinct()
+    gone = old.join(new, [old.batch == new.batch, old.date_partition.eqNullSafe(new.date_partition)], "left_anti")
+    return sorted({r.batch for r in gone.select("batch").distinct().collect()})
+
+
+def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_path: str | None, database: str,
                table: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    """Load the given files (steps 3-7 of a run) and report file_name, batch, n_rows per file."""
+    """Load the given files (steps 3-7 of a run) and report file_name, batch, n_rows per file.
+
+    All batches are written by one dynamic-overwrite job. A batch marked for
+    replacement that would leave an old day behind is instead rewritten whole
+    by a static overwrite of its batch directory, one batch at a time.
+    With ``ledger_path`` None nothing is recorded (a stream keeps its own checkpoint).
+    """
     options = writer_options(**settings.writer())
     if not files:
         return spark.createDataFrame([], LOAD_REPORT_SCHEMA)
     headers = _headers(spark, files)
     check_headers({p: header_names(h) for p, h in headers.items()})
 
-    new = [f for f in files if not f.replace]
-    replaced = [f for f in files if f.replace]
-
     ensure_database(spark, database)
     ensure_table(spark, database, table, root, options)
-    if new:
-        rows = curate_events(read_raw_events(spark, {f.path: headers[f.path] for f in new}), settings.zone, settings.fmt)
-        write_partitioned(rows, root, **settings.writer())
-    if replaced:
-        def replace(f: LandingFile) -> None:
-            rows = curate_events(read_raw_events(spark, {f.path: headers[f.path]}), settings.zone, settings.fmt)
-            _replace_batch(spark, rows, database, table, f.batch)
-
-        with ThreadPoolExecutor(max_workers=max(1, settings.replace_parallelism)) as pool:
-            list(pool.map(replace, replaced))
+
+    def curated(chosen: list[LandingFile]) -> DataFrame:
+        return curate_events(read_raw_events(spark, {f.path: headers[f.path] for f in chosen}), settings.zone, settings.fmt)
+
+    replaced = [f for f in files if f.replace]
+    stale = set(_stale_batches(spark, curated(replaced), database, table, sorted({f.batch for f in replaced}))) if replaced else set()
+    together = [f for f in files if f.batch not in stale]
+    if together:
+        write_partitioned(curated(together), root, **settings.writer())
+    for batch in sorted(stale):
+        _replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
     sync_partitions(spark, database, table)
 
-    listed = spark.createDataFrame([(f.path, f.file_name, f.batch) for f in files], "path string, file_name string, batch string")
-    record_completed(listed, ledger_path)
+    if ledger_path is not None:
+        listed = spark.createDataFrame(
+            [(f.path, f.file_name, f.batch) for f in files], "path string, file_name string, batch string"
+        )
+        record_completed(listed, ledger_path)
 
     batches = sorted({f.batch for f in files})
     counts = {
@@ -190,3 +217,37 @@ def rebuild(spark: SparkSession, input_dir: str, root: str, ledger_path: str, da
             settings: LoadSettings = LoadSettings()) -> DataFrame:
     """Backfill: load every current file again, recorded or not, replacing each of its batches whole."""
     return ingest(spark, input_dir, root, ledger_path, database, table, reload_all=True, settings=settings)
+
+
+def reload_files(spark: SparkSession, input_dir: str, root: str, ledger_path: str, database: str, table: str,
+                 requests: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
+    """Load the files named by operator requests again, replacing each of their batches whole.
+
+    ``requests`` has a ``file_name`` column; names match selected landing
+    files exactly, repeats count once and unmatched names do nothing.
+    Returns file_name, batch, n_rows and n_days (distinct non-null days) per
+    reloaded file, read back from the table.
+    """
+    names = [r.file_name for r in requests.select("file_name").where(F.col("file_name").isNotNull()).distinct().collect()]
+    files = [f for f in select_files(spark, input_dir, ledger_path, names) if f.replace]
+    report = load_files(spark, files, root, ledger_path, database, table, settings)
+    if not files:
+        return report.withColumn("n_days", F.lit(0).cast("bigint"))
+    batches = sorted({f.batch for f in files})
+    days = {
+        r.batch: r.n_days
+        for r in spark.table(table_name(database, table))
+        .where(F.col("batch").isin(batches))
+        .groupBy("batch")
+        .agg(F.countDistinct("date_partition").alias("n_days"))
+        .collect()
+    }
+    return spark.createDataFrame(
+        [(r.file_name, r.batch, r.n_rows, int(days.get(r.batch, 0))) for r in report.collect()],
+        "file_name string, batch string, n_rows bigint, n_days bigint",
+    )
+
+
+def read_day(spark: SparkSession, database: str, table: str, day: str) -> DataFrame:
+    """Rows of one local day from every batch; partition pruning limits the scan to that day's directories."""
+    return spark.table(table_name(database, table)).where(F.col("date_partition") == F.lit(day))

@@ -7,7 +7,8 @@ the writer, which sorts within each task by partition. File size is bounded by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.schema import (
     DEFAULT_CODEC,
@@ -16,6 +17,7 @@ from eventlake.schema import (
     PARTITION_COLUMNS,
     SUPPORTED_CODECS,
     TABLE_DATA_COLUMNS,
+    TABLE_SCHEMA,
 )
 
 
@@ -58,3 +60,27 @@ def write_partitioned(curated: DataFrame, root: str, **options) -> None:
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
+
+
+def read_output(spark: SparkSession, root: str) -> DataFrame:
+    """Read an output root back by path, with partition values kept as text (no date inference)."""
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", root).parquet(root)
+
+
+def output_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per (batch, date_partition) directory: n_rows, n_files and max_file_rows (rows of its largest file).
+
+    Counts come from reading the files back; only the partition columns and
+    the file path are needed, so no data column is decoded.
+    """
+    per_file = (
+        read_output(spark, root)
+        .select("batch", "date_partition", F.col("_metadata.file_path").alias("file"))
+        .groupBy("batch", "date_partition", "file")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return per_file.groupBy("batch", "date_partition").agg(
+        F.sum("rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.max("rows").cast("bigint").alias("max_file_rows"),
+    )

@@ -16,6 +16,22 @@ from eventlake.sources.paths import escape_glob, path_part
 _HEADER_CHUNK = 64 * 1024
 
 
+def listing_from_files(files: DataFrame, landing_dir: str) -> DataFrame:
+    """Turn rows of a ``binaryFile`` scan (path, length, modificationTime) into a landing listing:
+    path, dir, rel_path, file_name, length, modified_at (UTC wall time)."""
+    root = path_part(landing_dir)
+    prefix = root + "/" if root != "/" else "/"
+    rel_path = F.substring(F.col("path"), F.instr(F.col("path"), prefix) + F.lit(len(prefix)), F.lit(1 << 30))
+    return files.select(
+        "path",
+        F.lit(landing_dir).alias("dir"),
+        rel_path.alias("rel_path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "length",
+        utc_wall_time(F.unix_seconds("modificationTime")).alias("modified_at"),
+    )
+
+
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per file below ``landing_dir``: path, dir, rel_path, file_name, length, modified_at.
 
@@ -23,25 +39,15 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     selected, so no file is opened; Spark distributes the directory walk when
     there are many directories. Hidden names (leading '_' or '.') and
     zero-byte files never appear in a Spark file scan, which matches the load
-    rules that skip them anyway. ``modified_at`` is UTC wall time.
+    rules that skip them anyway.
     """
-    root = path_part(landing_dir)
-    prefix = root + "/" if root != "/" else "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(escape_glob(landing_dir))
         .select("path", "length", "modificationTime")
     )
-    rel_path = F.substring(F.col("path"), F.instr(F.col("path"), prefix) + F.lit(len(prefix)), F.lit(1 << 30))
-    return files.select(
-        "path",
-        F.lit(landing_dir).alias("dir"),
-        rel_path.alias("rel_path"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "length",
-        utc_wall_time(F.unix_seconds("modificationTime")).alias("modified_at"),
-    )
+    return listing_from_files(files, landing_dir)
 
 
 def _open_filesystem(uri: str):
