@@ -32,16 +32,16 @@ def _col(c: Column | str) -> Column:
 def event_instant(text: Column | str) -> Column:
     """TIMESTAMP of an event-time text, or null when the text is not a time.
 
-    The fraction is dropped (not rounded); no zone means UTC; an offset is
-    honoured. Impossible dates and clock times (2024-02-30, 24:00:00) give null.
+    One regular expression validates the whole text; Spark's string-to-timestamp
+    cast then reads it, with 'Z' appended when it names no zone. The cast
+    accepts ' UTC', 'Z' and offsets, rejects impossible dates and clock times
+    (2024-02-30, 24:00:00), and keeps at most microseconds of a fraction, so
+    whole seconds taken from it drop the fraction without rounding.
     """
     t = _col(text)
-    date = F.regexp_extract(t, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(t, EVENT_TIME_PATTERN, 2)
-    zone = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    offset = F.when(zone.isin("", " UTC", "Z"), F.lit("Z")).otherwise(zone)
-    iso = F.concat(date, F.lit("T"), clock, offset)
-    return F.when(t.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))
+    has_zone = t.endswith("Z") | t.endswith(" UTC") | F.substring(t, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def epoch_seconds(text: Column | str) -> Column:
@@ -69,22 +69,20 @@ def local_date(wall: Column | str) -> Column:
     return _col(wall).cast("date")
 
 
-def day_key(date: Column | str, fmt: str = DEFAULT_DAY_FORMAT) -> Column:
-    """Render a date by ``fmt``: yyyy, MM and dd are the padded year, month and day;
-    every other character is literal text. Null dates give null.
+def day_key(wall_text: Column | str, fmt: str = DEFAULT_DAY_FORMAT) -> Column:
+    """Render the day of a 'yyyy-MM-dd...' text by ``fmt``: yyyy, MM and dd are the
+    padded year, month and day; every other character is literal. Null gives null.
+
+    The text is a local wall time (``wall_time_text``) or a date cast to text,
+    so no time zone is consulted while rendering.
     """
-    d = _col(date)
+    w = _col(wall_text)
+    fields = {"yyyy": F.substring(w, 1, 4), "MM": F.substring(w, 6, 2), "dd": F.substring(w, 9, 2)}
     parts: list[Column] = []
     literal = ""
     i = 0
     while i < len(fmt):
-        token = None
-        if fmt.startswith("yyyy", i):
-            token, width, value = "yyyy", 4, F.year(d)
-        elif fmt.startswith("MM", i):
-            token, width, value = "MM", 2, F.month(d)
-        elif fmt.startswith("dd", i):
-            token, width, value = "dd", 2, F.dayofmonth(d)
+        token = next((k for k in ("yyyy", "MM", "dd") if fmt.startswith(k, i)), None)
         if token is None:
             literal += fmt[i]
             i += 1
@@ -92,12 +90,12 @@ def day_key(date: Column | str, fmt: str = DEFAULT_DAY_FORMAT) -> Column:
         if literal:
             parts.append(F.lit(literal))
             literal = ""
-        parts.append(F.lpad(value.cast("string"), width, "0"))
+        parts.append(fields[token])
         i += len(token)
     if literal:
         parts.append(F.lit(literal))
     rendered = F.concat(*parts) if parts else F.lit("")
-    return F.when(d.isNotNull(), rendered)
+    return F.when(w.isNotNull(), rendered)
 
 
 def stored_local_timestamp(epoch: Column | str, zone: str = DEFAULT_ZONE) -> Column:

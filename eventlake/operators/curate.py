@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import (
     day_key,
     epoch_seconds,
-    local_date,
     local_wall_time,
     stored_local_timestamp,
     stored_timestamp_text,
@@ -21,7 +20,7 @@ from eventlake.functions.times import (
     wall_time_text,
 )
 from eventlake.functions.values import batch_key, blank_to_null, last_segment, parse_price
-from eventlake.schema import DEFAULT_DAY_FORMAT, DEFAULT_ZONE, REQUIRED_COLUMNS, TABLE_DATA_COLUMNS, TEXT_COLUMNS
+from eventlake.schema import DEFAULT_DAY_FORMAT, DEFAULT_ZONE, REQUIRED_COLUMNS, TABLE_DATA_COLUMNS
 
 
 def convert_event_times(df: DataFrame, column: str = "event_time", zone: str = DEFAULT_ZONE,
@@ -34,16 +33,15 @@ def convert_event_times(df: DataFrame, column: str = "event_time", zone: str = D
     with_wall = with_epoch.withColumns(
         {
             "utc_time": wall_time_text(utc_wall_time("epoch_seconds")),
-            "_local_wall": local_wall_time("epoch_seconds", zone),
+            "local_time": wall_time_text(local_wall_time("epoch_seconds", zone)),
         }
     )
     return with_wall.withColumns(
         {
-            "local_time": wall_time_text("_local_wall"),
-            "local_date": local_date("_local_wall"),
-            "date_partition": day_key(local_date("_local_wall"), fmt),
+            "local_date": F.substring("local_time", 1, 10).cast("date"),
+            "date_partition": day_key("local_time", fmt),
         }
-    ).drop("_local_wall")
+    )
 
 
 def curate_events(raw: DataFrame, zone: str = DEFAULT_ZONE, fmt: str = DEFAULT_DAY_FORMAT) -> DataFrame:
@@ -54,19 +52,21 @@ def curate_events(raw: DataFrame, zone: str = DEFAULT_ZONE, fmt: str = DEFAULT_D
     The result has ``path``, the table's data columns (``timestamp_kst`` is
     stored as in ``stored_local_timestamp``), ``batch`` (the file name
     without its final '.csv') and ``date_partition`` (the local day by ``fmt``).
+    Each step is its own projection, so every expensive value is computed
+    once per row.
     """
-    texts = {c: blank_to_null(c) for c in TEXT_COLUMNS}
     typed = raw.select(
         F.col("path"),
-        *[texts[c].alias(c) if c != "price" else parse_price(blank_to_null("price")).alias("price") for c in REQUIRED_COLUMNS],
+        *[blank_to_null(c).alias(c) if c != "price" else parse_price(blank_to_null("price")).alias("price")
+          for c in REQUIRED_COLUMNS],
     ).withColumn("_epoch", epoch_seconds("event_time"))
-    local = local_wall_time("_epoch", zone)
-    return typed.select(
+    local = typed.withColumn("_local", wall_time_text(local_wall_time("_epoch", zone)))
+    return local.select(
         "path",
         *[stored_local_timestamp("_epoch", zone).alias("timestamp_kst") if c == "timestamp_kst" else F.col(c)
           for c in TABLE_DATA_COLUMNS],
         batch_key(last_segment("path")).alias("batch"),
-        day_key(local_date(local), fmt).alias("date_partition"),
+        day_key("_local", fmt).alias("date_partition"),
     )
 
 

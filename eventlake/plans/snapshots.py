@@ -37,6 +37,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines table, spread over all cores when its scan has fewer splits than cores.
+
+    A small snapshot written as one Parquet row group is scanned by a single
+    task, which would then parse every event time alone. Such an input is
+    round-robin repartitioned; a large input already has more splits than
+    cores and is read as is, without a shuffle.
+    """
+    lines = read_table(spark, tables_dir, "activity_log")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
+
+
 def selected_files(spark: SparkSession, tables_dir: str, landing_dir: str | None = WEB_DIR) -> DataFrame:
     """Files a load reads, from the stored listing; restricted to one landing directory unless None."""
     listing = read_table(spark, tables_dir, "landing_files")
@@ -49,7 +64,7 @@ def selected_files(spark: SparkSession, tables_dir: str, landing_dir: str | None
 
 def event_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct non-null event-time text with epoch_seconds, utc_time, kst_time, kst_date and date_partition."""
-    texts = read_table(spark, tables_dir, "activity_log").select("event_time").where(
+    texts = read_lines(spark, tables_dir).select("event_time").where(
         F.col("event_time").isNotNull()
     ).distinct()
     converted = convert_event_times(texts, "event_time")
@@ -66,7 +81,7 @@ def event_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_day_with_parameters(spark: SparkSession, tables_dir: str,
                               parameters: tuple[tuple[str, str], ...] = LOCAL_DAY_PARAMETERS) -> DataFrame:
     """Event-time conversion per (zone, fmt): local_time and date_partition of each distinct non-null text."""
-    texts = read_table(spark, tables_dir, "activity_log").select("event_time").where(
+    texts = read_lines(spark, tables_dir).select("event_time").where(
         F.col("event_time").isNotNull()
     ).distinct()
     parts = [
@@ -85,7 +100,7 @@ def local_day_with_parameters(spark: SparkSession, tables_dir: str,
 
 def curate_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw line curated to the published row shape, with its path and kst_time text."""
-    return curated_view(curate_events(read_table(spark, tables_dir, "activity_log")))
+    return curated_view(curate_events(read_lines(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- discovery
@@ -131,7 +146,7 @@ def resolve_reload_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports on selected files
 
 def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curate_events(read_table(spark, tables_dir, "activity_log"))
+    return curate_events(read_lines(spark, tables_dir))
 
 
 def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,12 +161,12 @@ def shared_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unparsed_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of selected web files whose event time cannot be read, per (path, event_time)."""
-    return reports.unparsed_time_rows(read_table(spark, tables_dir, "activity_log"), selected_files(spark, tables_dir))
+    return reports.unparsed_time_rows(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
 
 
 def rejected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per selected web file and column: values present in the text but null when typed."""
-    return reports.rejected_values(read_table(spark, tables_dir, "activity_log"), selected_files(spark, tables_dir))
+    return reports.rejected_values(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
 
 
 def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,3 +102,15 @@ def read_raw_events(spark: SparkSession, files: dict[str, str], **csv_options: s
 def typed_events(raw: DataFrame) -> DataFrame:
     """Raw events with ``price`` typed as a double (null when the text is not a number)."""
     return raw.withColumn("price", parse_price("price"))
+
+
+def read_inferred(spark: SparkSession, paths: list[str], **csv_options: str) -> DataFrame:
+    """Read landing files with column types inferred from the whole data (an extra full pass).
+
+    Kept for comparison with the declared-schema reader: inference turns ids
+    such as '007' into integers and a column with one bad value into text, so
+    loads use ``read_raw_events``. Times are inferred in UTC.
+    """
+    return spark.read.options(timeZone="UTC", **csv_options).csv(
+        [escape_glob(p) for p in paths], header=True, inferSchema=True
+    ).withColumn("path", decoded_file_path(F.col("_metadata.file_path")))
