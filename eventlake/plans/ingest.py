@@ -41,7 +41,7 @@ from eventlake.schema import (
     PARTITION_COLUMNS,
     TABLE_DATA_COLUMNS,
 )
-from eventlake.sinks.parquet import write_partitioned, writer_options
+from eventlake.sinks.parquet import table_rows, write_partitioned, writer_options
 from eventlake.sources.events import check_headers, header_names, read_raw_events
 from eventlake.sources.landing import list_landing, read_headers
 
@@ -74,12 +74,14 @@ class LoadSettings:
 
 @dataclass(frozen=True)
 class LandingFile:
-    """A file to load: its path as listed, its name, its batch key, and whether its batch is replaced whole."""
+    """A file to load: its path as listed, its name, its batch key, whether its batch is replaced,
+    and its header line once read."""
 
     path: str
     file_name: str
     batch: str
     replace: bool = False
+    header: str | None = None
 
 
 def publish(spark: SparkSession, root: str, database: str, table: str, settings: LoadSettings = LoadSettings()) -> None:
@@ -109,17 +111,25 @@ def select_files(spark: SparkSession, input_dir: str, ledger_path: str, reload:
         .groupBy("path", "file_name", "batch")
         .agg(F.max("replace").alias("replace"))
     )
-    return [LandingFile(r.path, r.file_name, r.batch, bool(r.replace)) for r in chosen.collect()]
+    return [
+        LandingFile(r.path, r.file_name, r.batch, bool(r.replace), r.header)
+        for r in read_headers(chosen).collect()
+    ]
 
 
 def _headers(spark: SparkSession, files: list[LandingFile]) -> dict[str, str]:
-    listed = spark.createDataFrame([(f.path,) for f in files], "path string")
-    return {r.path: r.header for r in read_headers(listed).collect()}
-
-
-def _replace_batch(spark: SparkSession, curated: DataFrame, database: str, table: str, batch: str) -> None:
-    """Replace every day of one batch: its old directory goes, the new rows are written, and the
-    table's partitions of that batch follow (static partition overwrite on ``batch``)."""
+    known = {f.path: f.header for f in files if f.header is not None}
+    missing = [f.path for f in files if f.header is None]
+    if missing:
+        listed = spark.createDataFrame([(p,) for p in missing], "path string")
+        known.update({r.path: r.header for r in read_headers(listed).collect()})
+    return known
+
+
+def replace_batch(spark: SparkSession, curated: DataFrame, database: str, table: str, batch: str) -> None:
+    """Replace every day of one batch through the table: its old directory goes, the new rows are
+    written, and the table's partitions of that batch follow (static partition overwrite on
+    ``batch``, dynamic on ``date_partition``). Writer settings are the table's own options."""
     columns = ", ".join(f"`{c}`" for c in (*TABLE_DATA_COLUMNS, PARTITION_COLUMNS[1]))
     spark.sql(
         f"INSERT OVERWRITE TABLE {table_name(database, table)} "
@@ -178,7 +188,7 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     if together:
         write_partitioned(curated(together), root, **settings.writer())
     for batch in sorted(stale):
-        _replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
+        replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
     sync_partitions(spark, database, table)
 
     if ledger_path is not None:

@@ -40,8 +40,15 @@ def writer_options(codec: str = DEFAULT_CODEC, max_records_per_file: int = DEFAU
 
 
 def table_rows(curated: DataFrame) -> DataFrame:
-    """Curated rows in the published table's column order, partition columns last."""
-    return curated.select(*TABLE_DATA_COLUMNS, *PARTITION_COLUMNS)
+    """Curated rows conformed to the published table: its column order, partition columns last, and
+    its declared types (a value that does not fit its type becomes null rather than failing the load)."""
+    types = {f.name: f.dataType for f in TABLE_SCHEMA.fields}
+    return curated.select(
+        *[
+            (F.col(c) if curated.schema[c].dataType == types[c] else F.col(c).try_cast(types[c])).alias(c)
+            for c in (*TABLE_DATA_COLUMNS, *PARTITION_COLUMNS)
+        ]
+    )
 
 
 def write_partitioned(curated: DataFrame, root: str, **options) -> None:
