@@ -174,6 +174,16 @@ def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_daily_users(_curated(spark, tables_dir), selected_files(spark, tables_dir))
 
 
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per selected web file: lines, distinct lines and repeated lines."""
+    return reports.duplicate_lines(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
+
+
+def reupload_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partial re-upload among the selected web files: its lines that repeat the original file."""
+    return reports.reupload_overlap(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _P = EVENT_TIME_PATTERN
@@ -334,3 +344,43 @@ r AS (SELECT path, 'event_time' AS column_name FROM tk WHERE nullif(event_time,
       UNION ALL
       SELECT path, 'price' FROM tk WHERE nullif(price, '') IS NOT NULL AND ({duck_price('price')}) IS NULL)
 SELECT path, column_name, count(*) AS n_rejected FROM r GROUP BY path, column_name"""
+
+_LINE_FIELDS = """nullif(event_time, '') AS event_time, nullif(event_type, '') AS event_type,
+       nullif(product_id, '') AS product_id, nullif(category_id, '') AS category_id,
+       nullif(category_code, '') AS category_code, nullif(brand, '') AS brand, nullif(price, '') AS price,
+       nullif(user_id, '') AS user_id, nullif(user_session, '') AS user_session,
+       nullif(ingest_host, '') AS ingest_host"""
+
+DUPLICATE_LINES_SQL = f"""
+WITH w AS ({DUCK_WEB_FILES}),
+l AS (SELECT path, {_LINE_FIELDS} FROM activity_log WHERE path IN (SELECT path FROM w)),
+g AS (SELECT path, event_time, event_type, product_id, category_id, category_code, brand, price,
+             user_id, user_session, ingest_host, count(*) AS n
+      FROM l GROUP BY ALL)
+SELECT w.file_name, w.batch, coalesce(sum(g.n), 0) AS n_lines, count(g.path) AS n_distinct_lines,
+       coalesce(sum(g.n), 0) - count(g.path) AS n_repeated_lines
+FROM w LEFT JOIN g ON g.path = w.path GROUP BY w.path, w.file_name, w.batch"""
+
+REUPLOAD_OVERLAP_SQL = f"""
+WITH w AS ({DUCK_WEB_FILES}),
+r AS (SELECT path, file_name, regexp_extract(file_name, '^(.*) \\(\\d+\\)\\.csv$', 1) || '.csv' AS original_name
+      FROM w WHERE regexp_matches(file_name, '^(.*) \\(\\d+\\)\\.csv$')),
+o AS (SELECT path AS original_path, file_name AS original_name FROM w
+      WHERE file_name IN (SELECT original_name FROM r)),
+l AS (SELECT path, {_LINE_FIELDS} FROM activity_log),
+rl AS (SELECT r.file_name, r.original_name, l.* EXCLUDE (path) FROM l JOIN r ON l.path = r.path),
+ol AS (SELECT DISTINCT o.original_name, l.* EXCLUDE (path) FROM l JOIN o ON l.path = o.original_path),
+m AS (SELECT rl.file_name,
+             count(*) AS n_lines,
+             count(*) FILTER (WHERE EXISTS (
+                 SELECT 1 FROM ol WHERE ol.original_name = rl.original_name
+                   AND ol.event_time IS NOT DISTINCT FROM rl.event_time AND ol.event_type IS NOT DISTINCT FROM rl.event_type
+                   AND ol.product_id IS NOT DISTINCT FROM rl.product_id AND ol.category_id IS NOT DISTINCT FROM rl.category_id
+                   AND ol.category_code IS NOT DISTINCT FROM rl.category_code AND ol.brand IS NOT DISTINCT FROM rl.brand
+                   AND ol.price IS NOT DISTINCT FROM rl.price AND ol.user_id IS NOT DISTINCT FROM rl.user_id
+                   AND ol.user_session IS NOT DISTINCT FROM rl.user_session
+                   AND ol.ingest_host IS NOT DISTINCT FROM rl.ingest_host)) AS n_in_original
+      FROM rl GROUP BY rl.file_name)
+SELECT r.file_name, r.original_name, r.original_name IN (SELECT original_name FROM o) AS original_present,
+       coalesce(m.n_lines, 0) AS n_lines, coalesce(m.n_in_original, 0) AS n_in_original
+FROM r LEFT JOIN m USING (file_name)"""

@@ -19,6 +19,8 @@ CASES = [
     (s.shared_days, s.SHARED_DAYS_SQL),
     (s.unparsed_time_rows, s.UNPARSED_TIME_ROWS_SQL),
     (s.rejected_values, s.REJECTED_VALUES_SQL),
+    (s.duplicate_lines, s.DUPLICATE_LINES_SQL),
+    (s.reupload_overlap, s.REUPLOAD_OVERLAP_SQL),
 ]
 
 
