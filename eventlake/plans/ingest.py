@@ -43,7 +43,7 @@ from eventlake.schema import (
 )
 from eventlake.sinks.parquet import table_rows, write_partitioned, writer_options
 from eventlake.sources.events import check_headers, header_names, read_raw_events
-from eventlake.sources.landing import list_landing, read_headers
+from eventlake.sources.landing import collect_headers, list_landing
 
 LOAD_REPORT_SCHEMA = StructType(
     [
@@ -112,8 +112,8 @@ def select_files(spark: SparkSession, input_dir: str, ledger_path: str, reload:
         .agg(F.max("replace").alias("replace"))
     )
     return [
-        LandingFile(r.path, r.file_name, r.batch, bool(r.replace), r.header)
-        for r in read_headers(chosen).collect()
+        LandingFile(r["path"], r["file_name"], r["batch"], bool(r["replace"]), r["header"])
+        for r in collect_headers(spark, chosen)
     ]
 
 
@@ -122,7 +122,7 @@ def _headers(spark: SparkSession, files: list[LandingFile]) -> dict[str, str]:
     missing = [f.path for f in files if f.header is None]
     if missing:
         listed = spark.createDataFrame([(p,) for p in missing], "path string")
-        known.update({r.path: r.header for r in read_headers(listed).collect()})
+        known.update({r["path"]: r["header"] for r in collect_headers(spark, listed)})
     return known
 
 

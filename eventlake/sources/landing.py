@@ -8,6 +8,7 @@ from urllib.parse import quote, urlsplit
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventlake.functions.times import utc_wall_time
 from eventlake.sources.paths import escape_glob, path_part
@@ -85,19 +86,52 @@ def _first_line(uri: str) -> str | None:
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """Add ``header``, the first line of each file, to a DataFrame with a ``path`` column.
+    """Add ``header``, the first line of each file, and ``header_error`` to a DataFrame with ``path``.
 
     Runs as a distributed ``mapInPandas`` over the file list: each task opens
     only its own files and reads only up to the first line break, so the cost
-    is one small read per file whatever the file size.
+    is one small read per file whatever the file size. A file the task cannot
+    open through pyarrow gets a null header and the reason in ``header_error``;
+    ``collect_headers`` reads those few through Spark instead.
     """
 
     def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.copy()
-            batch["header"] = [_first_line(p) for p in batch["path"]]
+            headers, errors = [], []
+            for p in batch["path"]:
+                try:
+                    headers.append(_first_line(p))
+                    errors.append(None)
+                except Exception as err:
+                    headers.append(None)
+                    errors.append(f"{type(err).__name__}: {err}"[:500])
+            batch["header"] = headers
+            batch["header_error"] = errors
             yield batch
 
-    schema = files.schema.add("header", "string") if "header" not in files.columns else files.schema
-    source = files.drop("header") if "header" in files.columns else files
+    source = files.drop(*[c for c in ("header", "header_error") if c in files.columns])
+    schema = StructType(
+        list(source.schema.fields) + [StructField("header", StringType()), StructField("header_error", StringType())]
+    )
     return source.mapInPandas(first_lines, schema)
+
+
+def spark_first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of one file read through Spark's own file system layer (a small driver-started job)."""
+    row = spark.read.text(escape_glob(path)).first()
+    return row.value if row is not None else None
+
+
+def collect_headers(spark: SparkSession, files: DataFrame) -> list[dict]:
+    """Rows of ``files`` with their ``header``, read distributedly and collected as dicts.
+
+    Files whose header the tasks could not read are read again through Spark.
+    """
+    rows = []
+    for row in read_headers(files).collect():
+        values = row.asDict()
+        if values.pop("header_error") is not None:
+            values["header"] = spark_first_line(spark, values["path"])
+        rows.append(values)
+    return rows

@@ -89,3 +89,23 @@ def test_header_checks(spark):
     assert got["lacking"] == (["user_session"], [], False, False)
     assert got["case"] == (["brand"], ["Brand"], False, False)
     assert got["none"][3] is False and len(got["none"][0]) == 9
+
+
+def test_header_reading_and_fallback(spark, scratch):
+    import os
+
+    from eventlake.sources.landing import collect_headers, read_headers, spark_first_line
+    from tests.landing import HEADER, event_line, write_file
+
+    path = write_file(os.path.join(scratch, "h"), "a [1].csv", HEADER, [event_line("2024-01-01 00:00:00")])
+    crlf = os.path.join(scratch, "h", "crlf.csv")
+    with open(crlf, "wb") as out:
+        out.write(b"event_time,brand\r\n2024-01-01 00:00:00,x\r\n")
+    files = spark.createDataFrame([("file:" + path,), ("file:" + crlf,), ("file:/no/such/file.csv",)], "path string")
+    got = {r.path: (r.header, r.header_error) for r in read_headers(files).collect()}
+    assert got["file:" + path] == (HEADER, None)
+    assert got["file:" + crlf] == ("event_time,brand", None)
+    assert got["file:/no/such/file.csv"][0] is None and got["file:/no/such/file.csv"][1]
+    assert spark_first_line(spark, "file:" + path) == HEADER
+    ok = spark.createDataFrame([("file:" + path,)], "path string")
+    assert collect_headers(spark, ok) == [{"path": "file:" + path, "header": HEADER}]
