@@ -3,9 +3,11 @@
 from eventlake.functions.times import (
     EVENT_TIME_PATTERN,
     day_key,
+    day_of_seconds,
     epoch_seconds,
     event_instant,
     local_date,
+    local_seconds,
     local_wall_time,
     stored_local_timestamp,
     stored_timestamp_text,
@@ -21,10 +23,12 @@ __all__ = [
     "batch_key",
     "blank_to_null",
     "day_key",
+    "day_of_seconds",
     "epoch_seconds",
     "event_instant",
     "last_segment",
     "local_date",
+    "local_seconds",
     "local_wall_time",
     "parse_price",
     "stored_local_timestamp",

@@ -54,9 +54,23 @@ def utc_wall_time(epoch: Column | str) -> Column:
     return F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
 
 
+def local_seconds(epoch: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of the instant's wall time in ``zone`` (bigint).
+
+    ``from_utc_timestamp`` applies the zone's offset at that instant, so the
+    zone's historical rules hold; everything else is integer arithmetic.
+    """
+    return F.unix_seconds(stored_local_timestamp(epoch, zone))
+
+
 def local_wall_time(epoch: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall time of epoch seconds in ``zone`` as TIMESTAMP_NTZ, by the zone's historical rules."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_time(epoch))
+    return F.timestamp_add("SECOND", local_seconds(epoch, zone), _epoch_ntz())
+
+
+def day_of_seconds(seconds: Column | str) -> Column:
+    """Calendar date of a wall time given as seconds since 1970-01-01 00:00:00."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
 
 
 def wall_time_text(wall: Column | str) -> Column:

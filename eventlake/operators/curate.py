@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.times import (
     day_key,
+    day_of_seconds,
     epoch_seconds,
-    local_wall_time,
+    local_seconds,
     stored_local_timestamp,
     stored_timestamp_text,
     utc_wall_time,
@@ -30,18 +31,14 @@ def convert_event_times(df: DataFrame, column: str = "event_time", zone: str = D
     Texts that are not times give null in every added column.
     """
     with_epoch = df.withColumn("epoch_seconds", epoch_seconds(column))
-    with_wall = with_epoch.withColumns(
+    with_local = with_epoch.withColumn("_local_seconds", local_seconds("epoch_seconds", zone))
+    return with_local.withColumns(
         {
             "utc_time": wall_time_text(utc_wall_time("epoch_seconds")),
-            "local_time": wall_time_text(local_wall_time("epoch_seconds", zone)),
+            "local_time": wall_time_text(utc_wall_time("_local_seconds")),
+            "local_date": day_of_seconds("_local_seconds"),
         }
-    )
-    return with_wall.withColumns(
-        {
-            "local_date": F.substring("local_time", 1, 10).cast("date"),
-            "date_partition": day_key("local_time", fmt),
-        }
-    )
+    ).withColumn("date_partition", day_key(F.col("local_date").cast("string"), fmt)).drop("_local_seconds")
 
 
 def curate_events(raw: DataFrame, zone: str = DEFAULT_ZONE, fmt: str = DEFAULT_DAY_FORMAT) -> DataFrame:
@@ -53,20 +50,20 @@ def curate_events(raw: DataFrame, zone: str = DEFAULT_ZONE, fmt: str = DEFAULT_D
     stored as in ``stored_local_timestamp``), ``batch`` (the file name
     without its final '.csv') and ``date_partition`` (the local day by ``fmt``).
     Each step is its own projection, so every expensive value is computed
-    once per row.
+    once per row; the local day is integer arithmetic on the stored time.
     """
     typed = raw.select(
         F.col("path"),
         *[blank_to_null(c).alias(c) if c != "price" else parse_price(blank_to_null("price")).alias("price")
           for c in REQUIRED_COLUMNS],
     ).withColumn("_epoch", epoch_seconds("event_time"))
-    local = typed.withColumn("_local", wall_time_text(local_wall_time("_epoch", zone)))
+    local = typed.withColumn("timestamp_kst", stored_local_timestamp("_epoch", zone))
+    day = day_of_seconds(F.unix_seconds("timestamp_kst")).cast("string")
     return local.select(
         "path",
-        *[stored_local_timestamp("_epoch", zone).alias("timestamp_kst") if c == "timestamp_kst" else F.col(c)
-          for c in TABLE_DATA_COLUMNS],
+        *TABLE_DATA_COLUMNS,
         batch_key(last_segment("path")).alias("batch"),
-        day_key("_local", fmt).alias("date_partition"),
+        day_key(day, fmt).alias("date_partition"),
     )
 
 
