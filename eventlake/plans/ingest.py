@@ -131,12 +131,13 @@ def replace_batch(spark: SparkSession, curated: DataFrame, database: str, table:
     written, and the table's partitions of that batch follow (static partition overwrite on
     ``batch``, dynamic on ``date_partition``). Writer settings are the table's own options."""
     columns = ", ".join(f"`{c}`" for c in (*TABLE_DATA_COLUMNS, PARTITION_COLUMNS[1]))
-    spark.sql(
+    statement = (
         f"INSERT OVERWRITE TABLE {table_name(database, table)} "
         f"PARTITION (`{PARTITION_COLUMNS[0]}` = {string_literal(batch)}, `{PARTITION_COLUMNS[1]}`) "
-        f"SELECT {columns} FROM {{rows}}",
-        rows=curated,
+        f"SELECT {columns} FROM "
     )
+    # The statement goes through str.format to bind the DataFrame, so braces in names are doubled.
+    spark.sql(statement.replace("{", "{{").replace("}", "}}") + "{rows}", rows=table_rows(curated))
 
 
 def _stale_batches(spark: SparkSession, curated: DataFrame, database: str, table: str,

@@ -184,7 +184,7 @@ def reupload_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reupload_overlap(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in DuckDB SQL
 
 _P = EVENT_TIME_PATTERN
 _N = NUMBER_PATTERN

@@ -235,3 +235,13 @@ def test_settings_zone_and_format(spark, scratch):
     write_file(site.land, "a.csv", HEADER, [event_line("2024-01-16 03:00:00")])
     site.run(settings=LoadSettings(zone="America/New_York", fmt="yyyy-MM-dd"))
     assert site.partitions() == [("a", "2024-01-15")]
+
+
+def test_reload_names_with_quotes_and_braces(spark, scratch):
+    site = Site(spark, scratch)
+    name = "it's {odd} [1] 웹.csv"
+    write_file(site.land, name, HEADER, [event_line("2024-01-01 00:00:00"), event_line("2024-01-02 00:00:00")])
+    assert site.run() == {name: 2}
+    write_file(site.land, name, HEADER, [event_line("2024-01-02 00:00:00")])
+    assert site.run(reload=[name]) == {name: 1}
+    assert site.partitions() == [(name[:-4], "2024/01/02")]
