@@ -245,3 +245,20 @@ def test_reload_names_with_quotes_and_braces(spark, scratch):
     write_file(site.land, name, HEADER, [event_line("2024-01-02 00:00:00")])
     assert site.run(reload=[name]) == {name: 1}
     assert site.partitions() == [(name[:-4], "2024/01/02")]
+
+
+def test_load_is_independent_of_session_zone(spark, scratch):
+    results = []
+    for zone in ["UTC", "Asia/Seoul", "America/New_York"]:
+        site = Site(spark, os.path.join(scratch, zone.replace("/", "_")))
+        write_file(site.land, "a.csv", HEADER, DIRTY_LINES + [event_line("1988-07-01 14:30:00"),
+                                                              event_line("2024-03-10 02:30:00")])
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            site.run()
+            results.append(sorted(tuple(r) for r in site.rows().drop("batch").collect()))
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
+    assert results[0] == results[1] == results[2]
+    days = {r[-1] for r in results[0]}
+    assert {"1988/07/02", "2024/03/10", "2024/01/31", "2024/02/01", None} <= days
