@@ -72,3 +72,10 @@ def header_validation(files: DataFrame) -> DataFrame:
     """One row per file with a ``header``: path, missing, extra, reordered, loadable."""
     checks = header_checks("header")
     return files.select("path", *[expr.alias(name) for name, expr in checks.items()])
+
+
+def discover_directory(spark, landing_dir: str) -> DataFrame:
+    """Files a load reads from a live landing directory: path, dir, file_name, batch."""
+    from eventlake.sources.landing import list_landing
+
+    return discover_files(list_landing(spark, landing_dir))

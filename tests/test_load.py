@@ -262,3 +262,19 @@ def test_load_is_independent_of_session_zone(spark, scratch):
     assert results[0] == results[1] == results[2]
     days = {r[-1] for r in results[0]}
     assert {"1988/07/02", "2024/03/10", "2024/01/31", "2024/02/01", None} <= days
+
+
+def test_daily_reports_over_the_table(spark, scratch):
+    from eventlake.operators.discovery import discover_directory
+    from eventlake.operators.reports import daily_event_summary, daily_event_types
+
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, DIRTY_LINES)
+    assert [r.batch for r in discover_directory(spark, site.land).collect()] == ["a"]
+    site.run()
+    table = spark.table(f"`{site.db}`.`{site.table}`")
+    summary = {r.date_partition: (r.n_events, r.n_users, r.total_price) for r in daily_event_summary(table).collect()}
+    assert summary == {"2024/01/31": (3, 2, 19.99), "2024/02/01": (3, 2, 250.5), None: (1, 1, 5.0)}
+    types = {(r.date_partition, r.event_type): (r.n_events, r.n_users) for r in daily_event_types(table).collect()}
+    assert types[("2024/02/01", "cart")] == (2, 1)
+    assert types[("2024/01/31", "view")] == (3, 2)
