@@ -29,8 +29,13 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 
 def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files whose name no ledger record holds (exact comparison): path, file_name, batch."""
-    return files.join(ledger.select("file_name"), "file_name", "left_anti").select("path", "file_name", "batch")
+    """Files whose name no ledger record holds (exact comparison): path, file_name, batch.
+
+    Ledger names are deduplicated first (a map-side combine), so a name recorded
+    many times weighs as one row in the join.
+    """
+    recorded = ledger.select("file_name").distinct()
+    return files.join(recorded, "file_name", "left_anti").select("path", "file_name", "batch")
 
 
 def record_completed(files: DataFrame, ledger_path: str) -> None:
