@@ -78,4 +78,4 @@ def discover_directory(spark, landing_dir: str) -> DataFrame:
     """Files a load reads from a live landing directory: path, dir, file_name, batch."""
     from eventlake.sources.landing import list_landing
 
-    return discover_files(list_landing(spark, landing_dir))
+    return discover_files(list_landing(spark, landing_dir, csv_children_only=True))

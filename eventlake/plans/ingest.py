@@ -98,7 +98,7 @@ def select_files(spark: SparkSession, input_dir: str, ledger_path: str, reload:
     Reload names match landing file names exactly; names that match no
     selected file do nothing. Only file metadata reaches the driver.
     """
-    files = discover_files(list_landing(spark, input_dir))
+    files = discover_files(list_landing(spark, input_dir, csv_children_only=True))
     pending = pending_files(files, read_ledger(spark, ledger_path)).withColumn("replace", F.lit(False))
     if reload_all:
         requested = files

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -33,7 +34,7 @@ def listing_from_files(files: DataFrame, landing_dir: str) -> DataFrame:
     )
 
 
-def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+def list_landing(spark: SparkSession, landing_dir: str, csv_children_only: bool = False) -> DataFrame:
     """One row per file below ``landing_dir``: path, dir, rel_path, file_name, length, modified_at.
 
     The listing is a ``binaryFile`` scan whose ``content`` column is never
@@ -41,7 +42,22 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     there are many directories. Hidden names (leading '_' or '.') and
     zero-byte files never appear in a Spark file scan, which matches the load
     rules that skip them anyway.
+
+    With ``csv_children_only`` the scan is the glob ``<dir>/*.csv``: only direct
+    children whose names end with '.csv' are listed, so subfolders such as an
+    archive of old uploads are never walked. This is all a load needs.
     """
+    if csv_children_only:
+        try:
+            files = spark.read.format("binaryFile").load(escape_glob(landing_dir.rstrip("/")) + "/*.csv")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No entry matches the glob: the full listing tells an existing folder without CSV
+            # children (no rows) from a missing folder (an error).
+            listing = list_landing(spark, landing_dir)
+            return listing.where(~F.col("rel_path").contains("/") & F.col("file_name").endswith(".csv"))
+        return listing_from_files(files.select("path", "length", "modificationTime"), landing_dir)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

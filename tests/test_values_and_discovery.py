@@ -109,3 +109,23 @@ def test_header_reading_and_fallback(spark, scratch):
     assert spark_first_line(spark, "file:" + path) == HEADER
     ok = spark.createDataFrame([("file:" + path,)], "path string")
     assert collect_headers(spark, ok) == [{"path": "file:" + path, "header": HEADER}]
+
+
+def test_listing_modes(spark, scratch):
+    import os
+
+    from eventlake.operators.discovery import discover_directory
+    from eventlake.sources.landing import list_landing
+    from tests.landing import HEADER, write_file
+
+    land = os.path.join(scratch, "web")
+    for name in ["a.csv", "_h.csv", ".h.csv", "x.CSV", "notes.txt"]:
+        write_file(land, name, HEADER, ["1"])
+    write_file(os.path.join(land, "archive"), "old.csv", HEADER, ["1"])
+    write_file(os.path.join(land, "odd.csv"), "inner.csv", HEADER, ["1"])
+    write_file(land, "empty.csv", None, [])
+    every = {r.rel_path for r in list_landing(spark, land).collect()}
+    assert every == {"a.csv", "x.CSV", "notes.txt", "archive/old.csv", "odd.csv/inner.csv"}
+    children = {r.rel_path for r in list_landing(spark, land, csv_children_only=True).collect()}
+    assert children == {"a.csv", "odd.csv/inner.csv"}
+    assert [r.file_name for r in discover_directory(spark, land).collect()] == ["a.csv"]
