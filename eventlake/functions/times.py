@@ -73,9 +73,14 @@ def day_of_seconds(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
 
 
+def _unsigned(text: Column) -> Column:
+    """Spark writes years past 9999 with a leading '+'; drop it so such years read like any other."""
+    return F.when(F.substring(text, 1, 1) == F.lit("+"), F.substring(text, 2, 1 << 30)).otherwise(text)
+
+
 def wall_time_text(wall: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of a whole-second TIMESTAMP_NTZ."""
-    return _col(wall).cast("string")
+    """'yyyy-MM-dd HH:mm:ss' text of a whole-second TIMESTAMP_NTZ (five-digit years past 9999)."""
+    return _unsigned(_col(wall).cast("string"))
 
 
 def local_date(wall: Column | str) -> Column:
@@ -90,8 +95,14 @@ def day_key(wall_text: Column | str, fmt: str = DEFAULT_DAY_FORMAT) -> Column:
     The text is a local wall time (``wall_time_text``) or a date cast to text,
     so no time zone is consulted while rendering.
     """
-    w = _col(wall_text)
-    fields = {"yyyy": F.substring(w, 1, 4), "MM": F.substring(w, 6, 2), "dd": F.substring(w, 9, 2)}
+    w = _unsigned(_col(wall_text))
+    year = F.substring_index(w, "-", 1)
+    after_year = F.length(year) + F.lit(2)
+    fields = {
+        "yyyy": year,
+        "MM": F.substring(w, after_year, F.lit(2)),
+        "dd": F.substring(w, after_year + F.lit(3), F.lit(2)),
+    }
     parts: list[Column] = []
     literal = ""
     i = 0

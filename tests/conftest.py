@@ -31,7 +31,7 @@ def data_root() -> Path:
 
 
 @pytest.fixture()
-def scratch(spark, tmp_path_factory) -> str:
+def scratch(spark) -> str:
     """A fresh folder for one test below the session's checkpoint folder."""
     base = spark.sparkContext.getCheckpointDir()
     folder = tempfile.mkdtemp(prefix="t-", dir=base.removeprefix("file:"))

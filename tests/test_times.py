@@ -20,6 +20,8 @@ CASES = [
     ("2024-03-10 02:30:00", 1710037800, "2024-03-10 11:30:00", "2024/03/10"),  # hour missing in New York
     ("2040-01-01 00:00:00", 2208988800, "2040-01-01 09:00:00", "2040/01/01"),  # beyond 32-bit seconds
     ("2024-01-01 00:00:00-05:00", 1704085200, "2024-01-01 14:00:00", "2024/01/01"),  # negative offset
+    ("9999-12-31 23:59:59", 253402300799, "10000-01-01 08:59:59", "10000/01/01"),  # sentinel past year 9999
+    ("0999-06-01 12:00:00", -30628670400, "0999-06-01 20:27:52", "0999/06/01"),  # local mean time before 1908
     ("2024-02-30 00:00:00", None, None, None),  # impossible date
     ("2024-13-01 00:00:00", None, None, None),  # impossible month
     ("2024-01-01 24:00:00", None, None, None),  # impossible hour
@@ -44,7 +46,7 @@ def test_conversion_independent_of_session_zone(spark, zone):
         df = spark.createDataFrame([(c[0],) for c in CASES], "event_time string")
         got = {
             r.event_time: (r.epoch_seconds, r.local_time, r.date_partition)
-            for r in convert_event_times(df).collect()
+            for r in convert_event_times(df).drop("local_date").collect()
         }
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
