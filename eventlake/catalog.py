@@ -81,3 +81,24 @@ def registered_partitions(spark: SparkSession, database: str, table: str) -> Dat
         return F.when(raw != F.lit(NULL_PARTITION), decoded_file_path(raw)).alias(name)
 
     return listed.select(*[value(i, name) for i, name in enumerate(PARTITION_COLUMNS)])
+
+
+def _partition_value(value: str | None) -> str:
+    return "NULL" if value is None else string_literal(value)
+
+
+def add_partitions(spark: SparkSession, database: str, table: str, partitions: list[tuple[str, str | None]],
+                   per_statement: int = 500) -> None:
+    """Register the given (batch, date_partition) pairs if absent; a null day is the null partition.
+
+    Only the named partitions are touched, so the cost does not grow with the
+    size of the table, unlike a full ``sync_partitions``.
+    """
+    specs = [
+        f"PARTITION ({quote_identifier(PARTITION_COLUMNS[0])} = {_partition_value(b)}, "
+        f"{quote_identifier(PARTITION_COLUMNS[1])} = {_partition_value(d)})"
+        for b, d in sorted(set(partitions), key=repr)
+    ]
+    for start in range(0, len(specs), per_statement):
+        chunk = " ".join(specs[start:start + per_statement])
+        spark.sql(f"ALTER TABLE {table_name(database, table)} ADD IF NOT EXISTS {chunk}")

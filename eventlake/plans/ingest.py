@@ -21,14 +21,15 @@ completed by the next run without lost or doubled rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventlake.catalog import ensure_database, ensure_table, string_literal, sync_partitions, table_name
+from eventlake.catalog import add_partitions, ensure_database, ensure_table, string_literal, sync_partitions, table_name
 from eventlake.operators.curate import curate_events
 from eventlake.operators.discovery import discover_files
 from eventlake.operators.ledger import pending_files, read_ledger, record_completed
@@ -63,6 +64,9 @@ class LoadSettings:
     codec: str = DEFAULT_CODEC
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE
     row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES
+    # "full": list the whole output root and make the catalog match it (adds and drops);
+    # "written": register only the partitions this run wrote, for tables with very many partitions.
+    partition_sync: str = "full"
 
     def writer(self) -> dict:
         return {
@@ -172,6 +176,8 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     With ``ledger_path`` None nothing is recorded (a stream keeps its own checkpoint).
     """
     options = writer_options(**settings.writer())
+    if settings.partition_sync not in ("full", "written"):
+        raise ValueError(f"partition_sync must be 'full' or 'written', not {settings.partition_sync!r}")
     if not files:
         return spark.createDataFrame([], LOAD_REPORT_SCHEMA)
     headers = _headers(spark, files)
@@ -186,11 +192,19 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     replaced = [f for f in files if f.replace]
     stale = set(_stale_batches(spark, curated(replaced), database, table, sorted({f.batch for f in replaced}))) if replaced else set()
     together = [f for f in files if f.batch not in stale]
+    written = Observation(f"written_partitions_{uuid.uuid4().hex}")
     if together:
-        write_partitioned(curated(together), root, **settings.writer())
+        rows = curated(together)
+        if settings.partition_sync == "written":
+            rows = rows.observe(written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"))
+        write_partitioned(rows, root, **settings.writer())
     for batch in sorted(stale):
         replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
-    sync_partitions(spark, database, table)
+    if settings.partition_sync == "written":
+        if together:
+            add_partitions(spark, database, table, [(p[0], p[1]) for p in written.get["parts"]])
+    else:
+        sync_partitions(spark, database, table)
 
     if ledger_path is not None:
         listed = spark.createDataFrame(

@@ -40,7 +40,8 @@ class Site:
 
     def partitions(self):
         return sorted(
-            (r.batch, r.date_partition) for r in registered_partitions(self.spark, self.db, self.table).collect()
+            ((r.batch, r.date_partition) for r in registered_partitions(self.spark, self.db, self.table).collect()),
+            key=lambda p: (p[0], p[1] is None, p[1] or ""),
         )
 
     def ledger_rows(self):
@@ -278,3 +279,21 @@ def test_daily_reports_over_the_table(spark, scratch):
     types = {(r.date_partition, r.event_type): (r.n_events, r.n_users) for r in daily_event_types(table).collect()}
     assert types[("2024/02/01", "cart")] == (2, 1)
     assert types[("2024/01/31", "view")] == (3, 2)
+
+
+def test_registering_only_written_partitions(spark, scratch):
+    site = Site(spark, scratch)
+    written = LoadSettings(partition_sync="written")
+    write_file(site.land, "header-only.csv", HEADER, [])
+    assert site.run(settings=written) == {"header-only.csv": 0}
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00"), event_line("2024-01-02 00:00:00"),
+                                            "junk,view,1,2,c,b,1.0,7,s"])
+    write_file(site.land, "b.csv", HEADER, [event_line("2024-01-02 00:00:00")])
+    assert site.run(settings=written) == {"a.csv": 3, "b.csv": 1}
+    assert site.partitions() == [("a", "2024/01/01"), ("a", "2024/01/02"), ("a", None), ("b", "2024/01/02")]
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-02 05:00:00")])
+    assert site.run(reload=["a.csv"], settings=written) == {"a.csv": 1}
+    assert site.partitions() == [("a", "2024/01/02"), ("b", "2024/01/02")]
+    assert site.rows().count() == 2
+    with pytest.raises(ValueError):
+        site.run(reload=["a.csv"], settings=LoadSettings(partition_sync="sometimes"))
