@@ -184,6 +184,11 @@ def reupload_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reupload_overlap(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
 
 
+def split_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions whose lines arrive in two or more selected web files."""
+    return reports.split_sessions(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- the same results stated in DuckDB SQL
 
 _P = EVENT_TIME_PATTERN
@@ -384,3 +389,12 @@ m AS (SELECT rl.file_name,
 SELECT r.file_name, r.original_name, r.original_name IN (SELECT original_name FROM o) AS original_present,
        coalesce(m.n_lines, 0) AS n_lines, coalesce(m.n_in_original, 0) AS n_in_original
 FROM r LEFT JOIN m USING (file_name)"""
+
+SPLIT_SESSIONS_SQL = f"""
+WITH w AS ({DUCK_WEB_FILES}),
+l AS (SELECT nullif(a.user_session, '') AS user_session, w.batch
+      FROM activity_log a JOIN w ON a.path = w.path)
+SELECT user_session, count(DISTINCT batch) AS n_batches, count(*) AS n_lines,
+       min(batch) AS first_batch, max(batch) AS last_batch
+FROM l WHERE user_session IS NOT NULL
+GROUP BY user_session HAVING count(DISTINCT batch) >= 2"""

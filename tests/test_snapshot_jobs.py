@@ -21,6 +21,7 @@ CASES = [
     (s.rejected_values, s.REJECTED_VALUES_SQL),
     (s.duplicate_lines, s.DUPLICATE_LINES_SQL),
     (s.reupload_overlap, s.REUPLOAD_OVERLAP_SQL),
+    (s.split_sessions, s.SPLIT_SESSIONS_SQL),
 ]
 
 
