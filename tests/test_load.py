@@ -297,3 +297,15 @@ def test_registering_only_written_partitions(spark, scratch):
     assert site.rows().count() == 2
     with pytest.raises(ValueError):
         site.run(reload=["a.csv"], settings=LoadSettings(partition_sync="sometimes"))
+
+
+def test_inferred_read_types(spark, scratch):
+    from eventlake.sources.events import read_inferred
+
+    path = write_file(os.path.join(scratch, "land"), "a.csv", HEADER, DIRTY_LINES)
+    df = read_inferred(spark, ["file:" + path])
+    types = dict(df.dtypes)
+    assert types["event_time"] == "string" and types["price"] == "string"
+    assert types["product_id"] == "int" and types["user_id"] == "int" and types["category_id"] == "bigint"
+    assert df.count() == len(DIRTY_LINES)
+    assert 7 in [r.product_id for r in df.collect()]  # '007' loses its zeros under inference
