@@ -144,35 +144,27 @@ def replace_batch(spark: SparkSession, curated: DataFrame, database: str, table:
     spark.sql(statement.replace("{", "{{").replace("}", "}}") + "{rows}", rows=table_rows(curated))
 
 
-def _stale_batches(spark: SparkSession, curated: DataFrame, database: str, table: str,
-                   batches: list[str]) -> list[str]:
-    """Batches whose published days include a day their new rows no longer have.
-
-    Only those need a whole-batch replacement; every other batch is fully
-    replaced by overwriting the (batch, day) partitions its new rows write.
-    The published days come from the catalog, pruned to these batches; the
-    new days from a projection of the new rows onto the two partition columns.
-    """
+def _published_partitions(spark: SparkSession, database: str, table: str, batches: list[str]) -> set[tuple]:
+    """(batch, date_partition) pairs the table holds for the given batches (partition-pruned read)."""
     if not batches:
-        return []
-    old = (
+        return set()
+    held = (
         spark.table(table_name(database, table))
         .where(F.col("batch").isin(batches))
         .select(*PARTITION_COLUMNS)
         .distinct()
     )
-    new = curated.select(*PARTITION_COLUMNS).distinct()
-    gone = old.join(new, [old.batch == new.batch, old.date_partition.eqNullSafe(new.date_partition)], "left_anti")
-    return sorted({r.batch for r in gone.select("batch").distinct().collect()})
+    return {(r.batch, r.date_partition) for r in held.collect()}
 
 
 def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_path: str | None, database: str,
                table: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
     """Load the given files (steps 3-7 of a run) and report file_name, batch, n_rows per file.
 
-    All batches are written by one dynamic-overwrite job. A batch marked for
-    replacement that would leave an old day behind is instead rewritten whole
-    by a static overwrite of its batch directory, one batch at a time.
+    All batches are written by one dynamic-overwrite job, which replaces
+    exactly the (batch, day) partitions it writes. A batch marked for
+    replacement whose table partitions include a day the new rows lack is then
+    rewritten whole by a static overwrite of its batch directory.
     With ``ledger_path`` None nothing is recorded (a stream keeps its own checkpoint).
     """
     options = writer_options(**settings.writer())
@@ -189,20 +181,22 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     def curated(chosen: list[LandingFile]) -> DataFrame:
         return curate_events(read_raw_events(spark, {f.path: headers[f.path] for f in chosen}), settings.zone, settings.fmt)
 
-    replaced = [f for f in files if f.replace]
-    stale = set(_stale_batches(spark, curated(replaced), database, table, sorted({f.batch for f in replaced}))) if replaced else set()
-    together = [f for f in files if f.batch not in stale]
+    replaced = sorted({f.batch for f in files if f.replace})
+    before = _published_partitions(spark, database, table, replaced)
+
+    # One write for every file of the run; the (batch, day) pairs it writes are collected on the way.
     written = Observation(f"written_partitions_{uuid.uuid4().hex}")
-    if together:
-        rows = curated(together)
-        if settings.partition_sync == "written":
-            rows = rows.observe(written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"))
-        write_partitioned(rows, root, **settings.writer())
-    for batch in sorted(stale):
+    rows = curated(files).observe(written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"))
+    write_partitioned(rows, root, **settings.writer())
+    now = {(p[0], p[1]) for p in written.get["parts"]}
+
+    # A replaced batch that no longer has one of its old days is rewritten whole, which removes the
+    # old day's directory and partition; this is the only case that reads a file twice.
+    stale = sorted({b for b, d in before if (b, d) not in now})
+    for batch in stale:
         replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
     if settings.partition_sync == "written":
-        if together:
-            add_partitions(spark, database, table, [(p[0], p[1]) for p in written.get["parts"]])
+        add_partitions(spark, database, table, [p for p in now if p[0] not in stale])
     else:
         sync_partitions(spark, database, table)
 
