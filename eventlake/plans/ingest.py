@@ -7,10 +7,10 @@ One run:
 3. reads each file's header line and fails before writing anything if any
    file lacks a required column (new files succeed or fail together);
 4. reads the files with a schema bound by header names and curates them;
-5. writes new batches in one job with dynamic partition overwrite, and
-   replaces each reloaded batch as a whole (all its days) through the table;
-6. creates the database and the external table if absent and syncs the
-   table's partitions with the directories on disk;
+5. creates the database and the external table if absent;
+6. writes every batch of the run in one job with dynamic partition overwrite,
+   rewrites whole through the table any reloaded batch that lost a day, and
+   syncs the table's partitions with the directories on disk;
 7. appends one ledger record per loaded file, header-only files included,
    only after the data is written and published.
 
