@@ -38,3 +38,25 @@ def test_one_day_read_prunes_partitions(spark, scratch):
     scan = plan_text(filtered)
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,501)]" in scan
     assert "ReadSchema: struct<user_id:string>" in scan
+
+
+def test_reports_aggregate_before_shuffling(spark):
+    from pyspark.sql import functions as F
+
+    from eventlake.operators.reports import daily_event_summary, shared_days
+
+    # Made-up rows: one hot user on one day next to ordinary rows.
+    rows = spark.range(1000).select(
+        F.when(F.col("id") % 3 == 0, "2024/01/01").otherwise("2024/01/02").alias("date_partition"),
+        F.when(F.col("id") < 500, "777000001").otherwise(F.col("id").cast("string")).alias("user_id"),
+        F.lit(1.5).alias("price"),
+        F.concat(F.lit("/in/f"), (F.col("id") % 4).cast("string"), F.lit(".csv")).alias("path"),
+    )
+    plan = plan_text(daily_event_summary(rows))
+    assert "Exchange" in plan and "partial_count" in plan and "partial_sum" in plan
+    files = spark.createDataFrame([(f"/in/f{i}.csv", f"f{i}") for i in range(4)], "path string, batch string")
+    shared = plan_text(shared_days(rows, files))
+    assert shared.count("HashAggregate") >= 4
+    assert {r.date_partition: r.n_rows for r in shared_days(rows, files).collect()} == {
+        "2024/01/01": 334, "2024/01/02": 666,
+    }
