@@ -18,7 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import EVENT_TIME_PATTERN
+from eventlake.functions.times import (
+    EVENT_TIME_PATTERN,
+    day_key,
+    day_of_seconds,
+    epoch_seconds,
+    local_seconds,
+    utc_wall_time,
+    wall_time_text,
+)
 from eventlake.functions.values import NUMBER_PATTERN
 from eventlake.operators import discovery, ledger, reports
 from eventlake.operators.curate import convert_event_times, curate_events, curated_view
@@ -80,20 +88,29 @@ def event_time_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def local_day_with_parameters(spark: SparkSession, tables_dir: str,
                               parameters: tuple[tuple[str, str], ...] = LOCAL_DAY_PARAMETERS) -> DataFrame:
-    """Event-time conversion per (zone, fmt): local_time and date_partition of each distinct non-null text."""
-    texts = read_lines(spark, tables_dir).select("event_time").where(
-        F.col("event_time").isNotNull()
-    ).distinct()
-    parts = [
-        convert_event_times(texts, "event_time", zone, fmt).select(
-            F.lit(zone).alias("zone"), F.lit(fmt).alias("fmt"), "event_time", "local_time", "date_partition"
+    """Event-time conversion per (zone, fmt): local_time and date_partition of each distinct non-null text.
+
+    The distinct texts are parsed once; each zone's local time is derived from
+    the shared epoch, and the parameter sets become rows through ``explode``.
+    """
+    texts = read_lines(spark, tables_dir).select("event_time").where(F.col("event_time").isNotNull()).distinct()
+    zones = sorted({zone for zone, _ in parameters})
+    local = texts.withColumn("_epoch", epoch_seconds("event_time")).withColumns(
+        {f"_local{i}": local_seconds("_epoch", zone) for i, zone in enumerate(zones)}
+    )
+    rendered = []
+    for zone, fmt in parameters:
+        seconds = F.col(f"_local{zones.index(zone)}")
+        rendered.append(
+            F.struct(
+                F.lit(zone).alias("zone"),
+                F.lit(fmt).alias("fmt"),
+                wall_time_text(utc_wall_time(seconds)).alias("local_time"),
+                day_key(day_of_seconds(seconds).cast("string"), fmt).alias("date_partition"),
+            )
         )
-        for zone, fmt in parameters
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    exploded = local.select("event_time", F.explode(F.array(*rendered)).alias("p"))
+    return exploded.select("p.zone", "p.fmt", "event_time", "p.local_time", "p.date_partition")
 
 
 # ---------------------------------------------------------------- curation
