@@ -90,27 +90,39 @@ def local_day_with_parameters(spark: SparkSession, tables_dir: str,
                               parameters: tuple[tuple[str, str], ...] = LOCAL_DAY_PARAMETERS) -> DataFrame:
     """Event-time conversion per (zone, fmt): local_time and date_partition of each distinct non-null text.
 
-    The distinct texts are parsed once; each zone's local time is derived from
-    the shared epoch, and the parameter sets become rows through ``explode``.
+    The distinct texts are parsed once and each zone's local seconds computed
+    once; ``explode`` then makes one row per parameter set carrying only small
+    literals, and the texts are rendered from the matching local seconds.
     """
     texts = read_lines(spark, tables_dir).select("event_time").where(F.col("event_time").isNotNull()).distinct()
     zones = sorted({zone for zone, _ in parameters})
-    local = texts.withColumn("_epoch", epoch_seconds("event_time")).withColumns(
-        {f"_local{i}": local_seconds("_epoch", zone) for i, zone in enumerate(zones)}
+    local = texts.withColumn("_epoch", epoch_seconds("event_time")).select(
+        "event_time", *[local_seconds("_epoch", zone).alias(f"_local{i}") for i, zone in enumerate(zones)]
+    )
+    choices = F.array(
+        *[
+            F.struct(F.lit(k).alias("k"), F.lit(zones.index(zone)).alias("z"), F.lit(zone).alias("zone"),
+                     F.lit(fmt).alias("fmt"))
+            for k, (zone, fmt) in enumerate(parameters)
+        ]
+    )
+    rows = local.select("*", F.explode(choices).alias("p"))
+    seconds = F.col(f"_local{len(zones) - 1}")
+    for i in range(len(zones) - 1):
+        seconds = F.when(F.col("p.z") == i, F.col(f"_local{i}")).otherwise(seconds)
+    with_day = rows.select(
+        "p", "event_time", seconds.alias("_seconds"), day_of_seconds(seconds).cast("string").alias("_day")
+    )
+    date_partition = F.lit(None).cast("string")
+    for k, (_, fmt) in enumerate(parameters):
+        date_partition = F.when(F.col("p.k") == k, day_key("_day", fmt)).otherwise(date_partition)
+    return with_day.select(
+        F.col("p.zone").alias("zone"),
+        F.col("p.fmt").alias("fmt"),
+        "event_time",
+        wall_time_text(utc_wall_time("_seconds")).alias("local_time"),
+        date_partition.alias("date_partition"),
     )
-    rendered = []
-    for zone, fmt in parameters:
-        seconds = F.col(f"_local{zones.index(zone)}")
-        rendered.append(
-            F.struct(
-                F.lit(zone).alias("zone"),
-                F.lit(fmt).alias("fmt"),
-                wall_time_text(utc_wall_time(seconds)).alias("local_time"),
-                day_key(day_of_seconds(seconds).cast("string"), fmt).alias("date_partition"),
-            )
-        )
-    exploded = local.select("event_time", F.explode(F.array(*rendered)).alias("p"))
-    return exploded.select("p.zone", "p.fmt", "event_time", "p.local_time", "p.date_partition")
 
 
 # ---------------------------------------------------------------- curation
