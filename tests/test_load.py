@@ -309,3 +309,17 @@ def test_inferred_read_types(spark, scratch):
     assert types["product_id"] == "int" and types["user_id"] == "int" and types["category_id"] == "bigint"
     assert df.count() == len(DIRTY_LINES)
     assert 7 in [r.product_id for r in df.collect()]  # '007' loses its zeros under inference
+
+
+def test_command_line(spark, scratch, capsys):
+    from eventlake.cli import main
+
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00")])
+    args = ["--input", site.land, "--root", site.root, "--ledger", site.ledger, "--database", site.db,
+            "--table", site.table, "--fmt", "yyyy-MM-dd"]
+    assert main(args, spark) == 0
+    assert capsys.readouterr().out.strip() == "a.csv\ta\t1"
+    assert main(args + ["--reload", "a.csv"], spark) == 0
+    assert capsys.readouterr().out.strip() == "a.csv\ta\t1"
+    assert site.partitions() == [("a", "2024-01-01")]
