@@ -162,9 +162,9 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     """Load the given files (steps 3-7 of a run) and report file_name, batch, n_rows per file.
 
     All batches are written by one dynamic-overwrite job, which replaces
-    exactly the (batch, day) partitions it writes. A batch marked for
-    replacement whose table partitions include a day the new rows lack is then
-    rewritten whole by a static overwrite of its batch directory.
+    exactly the (batch, day) partitions it writes. A batch of the run whose
+    table partitions still include a day the new rows lack is then rewritten
+    whole by a static overwrite of its batch directory.
     With ``ledger_path`` None nothing is recorded (a stream keeps its own checkpoint).
     """
     options = writer_options(**settings.writer())
@@ -181,24 +181,25 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     def curated(chosen: list[LandingFile]) -> DataFrame:
         return curate_events(read_raw_events(spark, {f.path: headers[f.path] for f in chosen}), settings.zone, settings.fmt)
 
-    replaced = sorted({f.batch for f in files if f.replace})
-    before = _published_partitions(spark, database, table, replaced)
-
     # One write for every file of the run; the (batch, day) pairs it writes are collected on the way.
     written = Observation(f"written_partitions_{uuid.uuid4().hex}")
     rows = curated(files).observe(written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"))
     write_partitioned(rows, root, **settings.writer())
     now = {(p[0], p[1]) for p in written.get["parts"]}
+    # Files changed under the table's location by path, so drop its cached file listing.
+    spark.catalog.refreshTable(table_name(database, table))
+    if settings.partition_sync == "full":
+        sync_partitions(spark, database, table)
 
-    # A replaced batch that no longer has one of its old days is rewritten whole, which removes the
-    # old day's directory and partition; this is the only case that reads a file twice.
-    stale = sorted({b for b, d in before if (b, d) not in now})
+    # A batch of this run that still holds a day its new rows lack (a reloaded file that lost a day,
+    # or output an interrupted run left behind) is rewritten whole, which removes that day's
+    # directory and partition. This is the only case that reads a file twice.
+    held = _published_partitions(spark, database, table, sorted({f.batch for f in files}))
+    stale = sorted({b for b, d in held if (b, d) not in now})
     for batch in stale:
         replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
     if settings.partition_sync == "written":
         add_partitions(spark, database, table, [p for p in now if p[0] not in stale])
-    else:
-        sync_partitions(spark, database, table)
 
     if ledger_path is not None:
         listed = spark.createDataFrame(

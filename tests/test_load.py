@@ -323,3 +323,37 @@ def test_command_line(spark, scratch, capsys):
     assert main(args + ["--reload", "a.csv"], spark) == 0
     assert capsys.readouterr().out.strip() == "a.csv\ta\t1"
     assert site.partitions() == [("a", "2024-01-01")]
+
+
+def test_reload_after_unregistered_write(spark, scratch, monkeypatch):
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00"), event_line("2024-01-02 00:00:00")])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the partition sync")
+
+    monkeypatch.setattr(ingest_module, "sync_partitions", stop)
+    with pytest.raises(RuntimeError):
+        site.run()
+    monkeypatch.undo()
+    # The file is edited to lose a day, then named for reload.
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-02 05:00:00")])
+    assert site.run(reload=["a.csv"]) == {"a.csv": 1}
+    assert site.partitions() == [("a", "2024/01/02")]
+    assert not any("2024%2F01%2F01" in f for f in site.data_files())
+
+
+def test_pending_file_edited_after_interrupted_run(spark, scratch, monkeypatch):
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00"), event_line("2024-01-02 00:00:00")])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before recording")
+
+    monkeypatch.setattr(ingest_module, "record_completed", stop)
+    with pytest.raises(RuntimeError):
+        site.run()
+    monkeypatch.undo()
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-02 05:00:00")])
+    assert site.run() == {"a.csv": 1}
+    assert site.partitions() == [("a", "2024/01/02")]
