@@ -5,7 +5,8 @@
         --ledger hdfs:///lake/activity_ledger --database shop --table activity
 
 Prints one line per loaded file (file name, batch, rows) and exits non-zero on failure, so the
-scheduler that runs it can alert and retry.
+scheduler that runs it can alert and retry. With ``--stream --checkpoint LOCATION`` the same load runs
+as a file stream: it processes the files present and stops, or keeps polling with ``--poll``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from eventlake.plans.ingest import LoadSettings, ingest
+from eventlake.streaming.file_stream import start_stream_ingest
 from eventlake.schema import (
     DEFAULT_CODEC,
     DEFAULT_DAY_FORMAT,
@@ -42,7 +44,18 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--max-records-per-file", type=int, default=DEFAULT_MAX_RECORDS_PER_FILE)
     parser.add_argument("--row-group-bytes", type=int, default=DEFAULT_ROW_GROUP_BYTES)
     parser.add_argument("--partition-sync", default="full", choices=("full", "written"))
-    return parser.parse_args(argv)
+    parser.add_argument("--stream", action="store_true",
+                        help="run as a file stream with a checkpoint instead of a single batch run")
+    parser.add_argument("--checkpoint", help="stream checkpoint location (required with --stream)")
+    parser.add_argument("--poll", metavar="INTERVAL",
+                        help="with --stream, keep polling at this interval (for example '1 minute') "
+                             "instead of processing what is there and stopping")
+    args = parser.parse_args(argv)
+    if args.stream and not args.checkpoint:
+        parser.error("--stream needs --checkpoint")
+    if args.stream and (args.reload or args.rebuild):
+        parser.error("--reload and --rebuild run as batch loads, not with --stream")
+    return args
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -56,6 +69,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         row_group_bytes=args.row_group_bytes,
         partition_sync=args.partition_sync,
     )
+    if args.stream:
+        query = start_stream_ingest(session, args.input, args.root, args.database, args.table, args.checkpoint,
+                                    args.ledger, settings, available_now=args.poll is None,
+                                    processing_time=args.poll)
+        query.awaitTermination()
+        return 0
     report = ingest(session, args.input, args.root, args.ledger, args.database, args.table,
                     reload=args.reload, reload_all=args.rebuild, settings=settings)
     for row in report.collect():

@@ -357,3 +357,19 @@ def test_pending_file_edited_after_interrupted_run(spark, scratch, monkeypatch):
     write_file(site.land, "a.csv", HEADER, [event_line("2024-01-02 05:00:00")])
     assert site.run() == {"a.csv": 1}
     assert site.partitions() == [("a", "2024/01/02")]
+
+
+def test_command_line_stream(spark, scratch):
+    from eventlake.cli import main
+
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00")] * 2)
+    args = ["--input", site.land, "--root", site.root, "--ledger", site.ledger, "--database", site.db,
+            "--table", site.table, "--stream", "--checkpoint", os.path.join(scratch, "checkpoint")]
+    assert main(args, spark) == 0
+    write_file(site.land, "b.csv", HEADER, [event_line("2024-01-02 00:00:00")])
+    assert main(args, spark) == 0
+    assert site.rows().count() == 3
+    assert site.ledger_rows() == [("a.csv", "a"), ("b.csv", "b")]
+    with pytest.raises(SystemExit):
+        main(args[:-2], spark)
