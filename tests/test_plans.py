@@ -34,6 +34,13 @@ def test_one_day_read_prunes_partitions(spark, scratch):
     assert day.count() == 2
     files = day.inputFiles()
     assert files and all("date_partition=2024%252F01%252F16" in f for f in files)
+    from eventlake.operators.reports import load_reconciliation
+
+    files = spark.createDataFrame([("/x/a.csv", "a.csv", "a")], "path string, file_name string, batch string")
+    raw = spark.createDataFrame([("/x/a.csv",), ("/x/a.csv",)], "path string")
+    check = load_reconciliation(raw, files, spark.table(f"`{db}`.`events`"))
+    assert [tuple(r) for r in check.collect()] == [("a.csv", "a", 2, 2, True)]
+    assert "dynamicpruning" in plan_text(check).lower()
     filtered = spark.table(f"`{db}`.`events`").where("user_id = '501'").select("user_id")
     scan = plan_text(filtered)
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,501)]" in scan
