@@ -36,7 +36,12 @@ def test_one_day_read_prunes_partitions(spark, scratch):
     assert files and all("date_partition=2024%252F01%252F16" in f for f in files)
     from eventlake.operators.reports import load_reconciliation
 
-    files = spark.createDataFrame([("/x/a.csv", "a.csv", "a")], "path string, file_name string, batch string")
+    listed = os.path.join(scratch, "files")
+    spark.createDataFrame(
+        [("/x/a.csv", "a.csv", "a", "/x"), ("/y/b.csv", "b.csv", "b", "/y")],
+        "path string, file_name string, batch string, dir string",
+    ).write.parquet(listed)
+    files = spark.read.parquet(listed).where("dir = '/x'")
     raw = spark.createDataFrame([("/x/a.csv",), ("/x/a.csv",)], "path string")
     check = load_reconciliation(raw, files, spark.table(f"`{db}`.`events`"))
     assert [tuple(r) for r in check.collect()] == [("a.csv", "a", 2, 2, True)]
