@@ -47,6 +47,7 @@ def record_completed(files: DataFrame, ledger_path: str) -> None:
     """
     (
         files.select("file_name", "batch", utc_now().alias("finished_at"))
+        .coalesce(1)  # one small file per run: the rows are a run's file list, not event data
         .write.mode("append")
         .parquet(ledger_path)
     )

@@ -373,3 +373,15 @@ def test_command_line_stream(spark, scratch):
     assert site.ledger_rows() == [("a.csv", "a"), ("b.csv", "b")]
     with pytest.raises(SystemExit):
         main(args[:-2], spark)
+
+
+def test_ledger_gains_one_file_per_run(spark, scratch):
+    site = Site(spark, scratch)
+    for name in ["a.csv", "b.csv", "c.csv"]:
+        write_file(site.land, name, HEADER, [event_line("2024-01-01 00:00:00")])
+    site.run()
+    write_file(site.land, "d.csv", HEADER, [event_line("2024-01-01 00:00:00")])
+    site.run()
+    parts = [n for n in os.listdir(site.ledger) if n.endswith(".parquet")]
+    assert len(parts) == 2
+    assert len(site.ledger_rows()) == 4
