@@ -1,0 +1 @@
+"""DataFrame operators: file selection and header checks, curation, the ledger and reports."""

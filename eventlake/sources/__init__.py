@@ -1,0 +1 @@
+"""Reading landing folders: the file listing, header lines and header-bound CSV reads."""

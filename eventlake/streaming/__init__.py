@@ -1,0 +1 @@
+"""The load as a Structured Streaming query over a landing folder."""
