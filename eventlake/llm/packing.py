@@ -23,6 +23,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,6 +33,8 @@ from eventlake.llm.shared import filled, stored
 
 CAPACITY = 2048
 END_ID = 0
+#: Tokens of this form stand for themselves wherever they occur.
+SPECIAL = "<|"
 #: Pieces of one length are ranked in groups of about this many.
 RANK_GROUP = 50_000
 
@@ -40,11 +43,13 @@ class TokenIds:
     """Token ids of texts as little-endian unsigned 32-bit values.
 
     Byte-level vocabularies never join two words across a single space between
-    them, so texts are encoded word by word, and each word only once per task.
+    them, so texts are encoded word by word, and each word only once per worker.
     """
 
-    MOST_WORDS = 300_000
+    MOST_WORDS = 600_000
     CUT = re.compile(r"(?<=\S) (?=\S)")
+    #: Letters and digits never share a token with the other signs that follow them.
+    PARTS = re.compile(r"(?<=[^\W_])(?=\W)")
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -55,28 +60,44 @@ class TokenIds:
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True,
         }
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _cut(self, text: str) -> list[str]:
-        """Words, all but the first with the space before them taken off."""
-        words = text.split(" ")
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in set(words)):
-            words = self.CUT.split(text)
-        return words
+    def _by_parts(self, texts: list[str]) -> list[bytes]:
+        cut = [self.PARTS.split(t) if SPECIAL not in t else [t] for t in texts]
+        new = list(set().union(*cut).difference(self.parts))
+        self.parts.update(zip(new, self._encode(new), strict=True))
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        cut = [self._cut(t) for t in texts]
-        heads = self._encode([w[0] for w in cut])
-        if len(self.words) > self.MOST_WORDS:
-            self.words.clear()
+        for known in (self.words, self.parts):
+            if len(known) > self.MOST_WORDS:
+                known.clear()
+        cut = [t.split(" ") for t in texts]
         new = list(set().union(*(w[1:] for w in cut)).difference(self.words))
-        self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-        known = self.words.__getitem__
-        return [head + b"".join(map(known, w[1:])) for head, w in zip(heads, cut, strict=True)]
+        whole = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        self.words.update(dict.fromkeys(new))  # what touches other white space stays without ids
+        self.words.update(zip(whole, self._by_parts([" " + w for w in whole]), strict=True))
+        heads = self._by_parts([w[0] for w in cut])
+        return [self._joined(*x) for x in zip(texts, heads, cut, strict=True)]
+
+    def _joined(self, text: str, head: bytes, words: list[str]) -> bytes:
+        ids = list(map(self.words.__getitem__, words[1:]))
+        if words[0][-1:].isspace() or None in ids:
+            first, *others = self.CUT.split(text)
+            ids = self._by_parts([first, *(" " + w for w in others)])
+            head = b""
+        return head + b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def token_ids(tokenizer_json: str) -> TokenIds:
+    """The worker's own encoder: Python workers outlive tasks, and so do the words they know."""
+    return TokenIds(tokenizer_json)
 
 
 def _some(texts: list[str], most_chars: int = 2_000_000) -> Iterator[list[str]]:
@@ -104,12 +125,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, text="
     end = array("I", [END_ID]).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_ids = TokenIds(tokenizer_json)
+        encode = token_ids(tokenizer_json)
         for batch in batches:
             at = 0
             for texts in _some(batch.column(1).to_pylist()):
                 row, piece, start, length, ids = [], [], [], [], []
-                for k, tokens in enumerate(token_ids(texts), at):
+                for k, tokens in enumerate(encode(texts), at):
                     tokens += end
                     for n, (a, size) in enumerate(cut_points(len(tokens) // 4, capacity)):
                         row.append(k)
