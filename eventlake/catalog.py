@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schema import PARTITION_COLUMNS, TABLE_SCHEMA
-from eventlake.sources.paths import decoded_file_path
+from eventlake.sources.paths import decoded_file_path, same_location
 
 # Directory name Spark and Hive use for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -102,3 +102,27 @@ def add_partitions(spark: SparkSession, database: str, table: str, partitions: l
     for start in range(0, len(specs), per_statement):
         chunk = " ".join(specs[start:start + per_statement])
         spark.sql(f"ALTER TABLE {table_name(database, table)} ADD IF NOT EXISTS {chunk}")
+
+
+class TableLocationError(ValueError):
+    """Raised before any write when an existing table lies elsewhere than the load's output root."""
+
+
+def check_location(spark: SparkSession, database: str, table: str, root: str) -> None:
+    """Raise TableLocationError unless the table reads the files below ``root``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(database, table)}")
+    location = described.where("col_name = 'Location'").first()["data_type"]
+    if not same_location(location, root):
+        raise TableLocationError(f"{table_name(database, table)} lies at {location}, not at the output root {root}")
+
+
+def clear_partitions(spark: SparkSession, database: str, table: str, partitions: list[tuple[str, str | None]]) -> None:
+    """Remove the given (batch, date_partition) pairs with their rows; no other partition is read or written."""
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in TABLE_SCHEMA if f.name not in PARTITION_COLUMNS)
+    # Overwriting a partition that the catalog does not know would leave an empty folder behind.
+    add_partitions(spark, database, table, partitions)
+    for batch, day in partitions:
+        spec = (f"({quote_identifier(PARTITION_COLUMNS[0])} = {_partition_value(batch)}, "
+                f"{quote_identifier(PARTITION_COLUMNS[1])} = {_partition_value(day)})")
+        spark.sql(f"INSERT OVERWRITE TABLE {table_name(database, table)} PARTITION {spec} SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {table_name(database, table)} DROP IF EXISTS PARTITION {spec}")

@@ -38,6 +38,22 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(recorded, "file_name", "left_anti").select("path", "file_name", "batch")
 
 
+def reload_notes(ledger_path: str) -> str:
+    """Where started reloads are noted, beside the ledger."""
+    return ledger_path.rstrip("/") + "_reloads"
+
+
+def finished_records(ledger: DataFrame, notes: DataFrame) -> DataFrame:
+    """Ledger records without the files whose latest reload started after their latest record.
+
+    Such a reload stopped on its way, so the files are pending again.
+    """
+    started = notes.groupBy("file_name").agg(F.max("finished_at").alias("started_at"))
+    last = ledger.groupBy("file_name").agg(F.max("finished_at").alias("finished_at"))
+    open_again = last.join(started, "file_name").where("started_at > finished_at")
+    return ledger.join(open_again, "file_name", "left_anti")
+
+
 def record_completed(files: DataFrame, ledger_path: str) -> None:
     """Append one ledger record per file: file_name, batch and the UTC time of recording.
 

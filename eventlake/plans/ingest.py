@@ -8,31 +8,42 @@ One run:
    file lacks a required column (new files succeed or fail together);
 4. reads the files with a schema bound by header names and curates them;
 5. creates the database and the external table if absent;
-6. writes every batch of the run in one job with dynamic partition overwrite,
-   rewrites whole through the table any reloaded batch that lost a day, and
-   syncs the table's partitions with the directories on disk;
+6. notes which recorded files it replaces, writes every batch of the run in one
+   job with dynamic partition overwrite, removes the days that a batch no longer
+   has, and syncs the table's partitions with the directories on disk;
 7. appends one ledger record per loaded file, header-only files included,
    only after the data is written and published.
 
 Write, publish and record are not one transaction. Because the ledger comes
 last and every earlier step is repeatable, a run that stops anywhere is
-completed by the next run without lost or doubled rows.
+completed by the next run without lost or doubled rows; a reload that stopped
+is found by its note, which is younger than the file's last record.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventlake.catalog import add_partitions, ensure_database, ensure_table, string_literal, sync_partitions, table_name
+from eventlake.catalog import (
+    add_partitions,
+    check_location,
+    clear_partitions,
+    ensure_database,
+    ensure_table,
+    sync_partitions,
+    table_name,
+)
 from eventlake.operators.curate import curate_events
 from eventlake.operators.discovery import discover_files
-from eventlake.operators.ledger import pending_files, read_ledger, record_completed
+from eventlake.operators.ledger import finished_records, pending_files, read_ledger, record_completed, reload_notes
 from eventlake.schema import (
     DEFAULT_CODEC,
     DEFAULT_DAY_FORMAT,
@@ -40,17 +51,19 @@ from eventlake.schema import (
     DEFAULT_ROW_GROUP_BYTES,
     DEFAULT_ZONE,
     PARTITION_COLUMNS,
-    TABLE_DATA_COLUMNS,
+    TABLE_SCHEMA,
 )
-from eventlake.sinks.parquet import table_rows, write_partitioned, writer_options
+from eventlake.sinks.parquet import write_partitioned, writer_options
 from eventlake.sources.events import check_headers, header_names, read_raw_events
 from eventlake.sources.landing import collect_headers, list_landing
+from eventlake.sources.paths import escape_glob, partition_folder
 
 LOAD_REPORT_SCHEMA = StructType(
     [
         StructField("file_name", StringType()),
         StructField("batch", StringType()),
         StructField("n_rows", LongType()),
+        StructField("n_days", LongType()),
     ]
 )
 
@@ -103,7 +116,8 @@ def select_files(spark: SparkSession, input_dir: str, ledger_path: str, reload:
     selected file do nothing. Only file metadata reaches the driver.
     """
     files = discover_files(list_landing(spark, input_dir, csv_children_only=True))
-    pending = pending_files(files, read_ledger(spark, ledger_path)).withColumn("replace", F.lit(False))
+    records = finished_records(read_ledger(spark, ledger_path), read_ledger(spark, reload_notes(ledger_path)))
+    pending = pending_files(files, records).withColumn("replace", F.lit(False))
     if reload_all:
         requested = files
     else:
@@ -130,41 +144,26 @@ def _headers(spark: SparkSession, files: list[LandingFile]) -> dict[str, str]:
     return known
 
 
-def replace_batch(spark: SparkSession, curated: DataFrame, database: str, table: str, batch: str) -> None:
-    """Replace every day of one batch through the table: its old directory goes, the new rows are
-    written, and the table's partitions of that batch follow (static partition overwrite on
-    ``batch``, dynamic on ``date_partition``). Writer settings are the table's own options."""
-    columns = ", ".join(f"`{c}`" for c in (*TABLE_DATA_COLUMNS, PARTITION_COLUMNS[1]))
-    statement = (
-        f"INSERT OVERWRITE TABLE {table_name(database, table)} "
-        f"PARTITION (`{PARTITION_COLUMNS[0]}` = {string_literal(batch)}, `{PARTITION_COLUMNS[1]}`) "
-        f"SELECT {columns} FROM "
-    )
-    # The statement goes through str.format to bind the DataFrame, so braces in names are doubled.
-    spark.sql(statement.replace("{", "{{").replace("}", "}}") + "{rows}", rows=table_rows(curated))
-
-
-def _published_partitions(spark: SparkSession, database: str, table: str, batches: list[str]) -> set[tuple]:
-    """(batch, date_partition) pairs the table holds for the given batches (partition-pruned read)."""
-    if not batches:
-        return set()
-    held = (
-        spark.table(table_name(database, table))
-        .where(F.col("batch").isin(batches))
-        .select(*PARTITION_COLUMNS)
-        .distinct()
-    )
-    return {(r.batch, r.date_partition) for r in held.collect()}
+def held_partitions(spark: SparkSession, root: str, batches: list[str]) -> dict[tuple[str, str | None], int]:
+    """Rows of each (batch, date_partition) on disk, reading only the folders of these batches."""
+    folders = ",".join(escape_glob(partition_folder("batch", b)).replace(",", "\\,") for b in batches)
+    try:
+        rows = spark.read.schema(TABLE_SCHEMA).option("basePath", root).parquet(f"{escape_glob(root.rstrip('/'))}/{{{folders}}}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    counts = rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return {(r.batch, r.date_partition): r.n for r in counts.collect()}
 
 
 def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_path: str | None, database: str,
                table: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    """Load the given files (steps 3-7 of a run) and report file_name, batch, n_rows per file.
+    """Load the given files (steps 3-7 of a run) and report file_name, batch, n_rows, n_days per file.
 
     All batches are written by one dynamic-overwrite job, which replaces
-    exactly the (batch, day) partitions it writes. A batch of the run whose
-    table partitions still include a day the new rows lack is then rewritten
-    whole by a static overwrite of its batch directory.
+    exactly the (batch, day) partitions it writes. Days that a batch still has
+    on disk but not in its new rows are then removed; no source file is read twice.
     With ``ledger_path`` None nothing is recorded (a stream keeps its own checkpoint).
     """
     options = writer_options(**settings.writer())
@@ -177,47 +176,45 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
 
     ensure_database(spark, database)
     ensure_table(spark, database, table, root, options)
+    check_location(spark, database, table, root)
+
+    def listed(chosen: list[LandingFile]) -> DataFrame:
+        return spark.createDataFrame(
+            [(f.path, f.file_name, f.batch) for f in chosen], "path string, file_name string, batch string"
+        )
 
-    def curated(chosen: list[LandingFile]) -> DataFrame:
-        return curate_events(read_raw_events(spark, {f.path: headers[f.path] for f in chosen}), settings.zone, settings.fmt)
+    replaced = [f for f in files if f.replace]
+    if ledger_path is not None and replaced:
+        record_completed(listed(replaced), reload_notes(ledger_path))
 
     # One write for every file of the run; the (batch, day) pairs it writes are collected on the way.
     written = Observation(f"written_partitions_{uuid.uuid4().hex}")
-    rows = curated(files).observe(written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"))
+    raw = read_raw_events(spark, {f.path: headers[f.path] for f in files})
+    rows = curate_events(raw, settings.zone, settings.fmt).observe(
+        written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"), F.count(F.lit(1)).alias("n"))
     write_partitioned(rows, root, **settings.writer())
     now = {(p[0], p[1]) for p in written.get["parts"]}
-    # Files changed under the table's location by path, so drop its cached file listing.
-    spark.catalog.refreshTable(table_name(database, table))
+
+    # A day on disk that the new rows lack is left over: from a file that lost it, or an interrupted run.
+    held = held_partitions(spark, root, sorted({f.batch for f in files}))
+    clear_partitions(spark, database, table, sorted(held.keys() - now, key=repr))
     if settings.partition_sync == "full":
         sync_partitions(spark, database, table)
+    else:
+        add_partitions(spark, database, table, list(now))
+    # Files changed under the table's location by path, so drop its cached file listing.
+    spark.catalog.refreshTable(table_name(database, table))
 
-    # A batch of this run that still holds a day its new rows lack (a reloaded file that lost a day,
-    # or output an interrupted run left behind) is rewritten whole, which removes that day's
-    # directory and partition. This is the only case that reads a file twice.
-    held = _published_partitions(spark, database, table, sorted({f.batch for f in files}))
-    stale = sorted({b for b, d in held if (b, d) not in now})
-    for batch in stale:
-        replace_batch(spark, curated([f for f in files if f.batch == batch]), database, table, batch)
-    if settings.partition_sync == "written":
-        add_partitions(spark, database, table, [p for p in now if p[0] not in stale])
-
+    held = {k: n for k, n in held.items() if k in now}
+    if sum(held.values()) != written.get["n"]:
+        raise RuntimeError(f"{sum(held.values())} rows lie below {root}, but {written.get['n']} were written")
     if ledger_path is not None:
-        listed = spark.createDataFrame(
-            [(f.path, f.file_name, f.batch) for f in files], "path string, file_name string, batch string"
-        )
-        record_completed(listed, ledger_path)
-
-    batches = sorted({f.batch for f in files})
-    counts = {
-        r.batch: r.n
-        for r in spark.table(table_name(database, table))
-        .where(F.col("batch").isin(batches))
-        .groupBy("batch")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    report = [Row(file_name=f.file_name, batch=f.batch, n_rows=int(counts.get(f.batch, 0))) for f in files]
-    return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+        record_completed(listed(files), ledger_path)
+    n_rows, days = Counter(), Counter()
+    for (batch, day), n in held.items():
+        n_rows[batch] += n
+        days[batch] += day is not None
+    return spark.createDataFrame([(f.file_name, f.batch, n_rows[f.batch], days[f.batch]) for f in files], LOAD_REPORT_SCHEMA)
 
 
 def ingest(spark: SparkSession, input_dir: str, root: str, ledger_path: str, database: str, table: str,
@@ -230,7 +227,7 @@ def ingest(spark: SparkSession, input_dir: str, root: str, ledger_path: str, dat
     """
     writer_options(**settings.writer())
     files = select_files(spark, input_dir, ledger_path, reload, reload_all)
-    return load_files(spark, files, root, ledger_path, database, table, settings)
+    return load_files(spark, files, root, ledger_path, database, table, settings).drop("n_days")
 
 
 def rebuild(spark: SparkSession, input_dir: str, root: str, ledger_path: str, database: str, table: str,
@@ -250,22 +247,7 @@ def reload_files(spark: SparkSession, input_dir: str, root: str, ledger_path: st
     """
     names = [r.file_name for r in requests.select("file_name").where(F.col("file_name").isNotNull()).distinct().collect()]
     files = [f for f in select_files(spark, input_dir, ledger_path, names) if f.replace]
-    report = load_files(spark, files, root, ledger_path, database, table, settings)
-    if not files:
-        return report.withColumn("n_days", F.lit(0).cast("bigint"))
-    batches = sorted({f.batch for f in files})
-    days = {
-        r.batch: r.n_days
-        for r in spark.table(table_name(database, table))
-        .where(F.col("batch").isin(batches))
-        .groupBy("batch")
-        .agg(F.countDistinct("date_partition").alias("n_days"))
-        .collect()
-    }
-    return spark.createDataFrame(
-        [(r.file_name, r.batch, r.n_rows, int(days.get(r.batch, 0))) for r in report.collect()],
-        "file_name string, batch string, n_rows bigint, n_days bigint",
-    )
+    return load_files(spark, files, root, ledger_path, database, table, settings)
 
 
 def read_day(spark: SparkSession, database: str, table: str, day: str) -> DataFrame:

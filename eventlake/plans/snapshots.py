@@ -46,18 +46,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw lines table, spread over all cores when its scan has fewer splits than cores.
-
-    A small snapshot written as one Parquet row group is scanned by a single
-    task, which would then parse every event time alone. Such an input is
-    round-robin repartitioned; a large input already has more splits than
-    cores and is read as is, without a shuffle.
-    """
-    lines = read_table(spark, tables_dir, "activity_log")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    """The raw lines table."""
+    return read_table(spark, tables_dir, "activity_log")
 
 
 def selected_files(spark: SparkSession, tables_dir: str, landing_dir: str | None = WEB_DIR) -> DataFrame:

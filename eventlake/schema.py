@@ -65,4 +65,4 @@ DEFAULT_MAX_RECORDS_PER_FILE = 100_000
 DEFAULT_ROW_GROUP_BYTES = 134_217_728
 
 # Parquet codecs the writer accepts; "none" writes uncompressed files.
-SUPPORTED_CODECS = ("none", "uncompressed", "snappy", "gzip", "zstd", "lz4")
+SUPPORTED_CODECS = ("none", "snappy", "gzip", "zstd", "lz4")

@@ -10,6 +10,8 @@ lines reach the driver; event rows never do.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,8 +31,10 @@ class MissingColumnsError(ValueError):
 
 
 def header_names(header: str | None) -> list[str]:
-    """Column names of a header line."""
-    return header.split(",") if header else []
+    """Column names of a header line; names may be quoted, and a byte-order mark belongs to none."""
+    if not header:
+        return []
+    return next(csv.reader([header.removeprefix("\ufeff")], escapechar="\\", doublequote=False))
 
 
 def check_headers(headers: dict[str, list[str]]) -> None:
@@ -81,7 +85,8 @@ def read_raw_events(spark: SparkSession, files: dict[str, str], **csv_options: s
             [escape_glob(p) for p in sorted(paths)],
             schema=schema,
             header=True,
-            enforceSchema=names != original,
+            # Spark checks the names again, unless they were changed or stand behind a byte-order mark.
+            enforceSchema=names != original or header.startswith("\ufeff"),
             mode="PERMISSIVE",
         )
         parts.append(

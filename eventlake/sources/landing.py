@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
@@ -23,7 +25,9 @@ def listing_from_files(files: DataFrame, landing_dir: str) -> DataFrame:
     path, dir, rel_path, file_name, length, modified_at (UTC wall time)."""
     root = path_part(landing_dir)
     prefix = root + "/" if root != "/" else "/"
-    rel_path = F.substring(F.col("path"), F.instr(F.col("path"), prefix) + F.lit(len(prefix)), F.lit(1 << 30))
+    # Compared from the start of the path itself: a bucket may be named like the folder.
+    listed = F.regexp_replace(F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", ""), "/+", "/")
+    rel_path = F.when(F.startswith(listed, F.lit(prefix)), F.substring(listed, F.lit(len(prefix) + 1), F.lit(1 << 30))).otherwise(listed)
     return files.select(
         "path",
         F.lit(landing_dir).alias("dir"),
@@ -79,7 +83,7 @@ def _open_filesystem(uri: str):
         return pafs.LocalFileSystem(), path
     if urlsplit(uri).scheme == "":
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    return pafs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
 def _first_line(uri: str) -> str | None:
@@ -130,13 +134,19 @@ def read_headers(files: DataFrame) -> DataFrame:
     schema = StructType(
         list(source.schema.fields) + [StructField("header", StringType()), StructField("header_error", StringType())]
     )
-    return source.mapInPandas(first_lines, schema)
+    # A listing comes in few partitions, however many files it names.
+    return source.repartition(source.sparkSession.sparkContext.defaultParallelism, "path").mapInPandas(first_lines, schema)
 
 
-def spark_first_line(spark: SparkSession, path: str) -> str | None:
-    """First line of one file read through Spark's own file system layer (a small driver-started job)."""
-    row = spark.read.text(escape_glob(path)).first()
-    return row.value if row is not None else None
+def spark_first_lines(spark: SparkSession, paths: list[str], per_job: int = 200) -> dict[str, str]:
+    """First lines read through Spark's own file system layer, many files to a job."""
+    found = {}
+    for k in range(0, len(paths), per_job):
+        lines = [
+            spark.read.text(escape_glob(p)).limit(1).select(F.lit(p).alias("path"), "value") for p in paths[k : k + per_job]
+        ]
+        found.update({r.path: r.value for r in reduce(DataFrame.unionAll, lines).collect()})
+    return found
 
 
 def collect_headers(spark: SparkSession, files: DataFrame) -> list[dict]:
@@ -144,10 +154,9 @@ def collect_headers(spark: SparkSession, files: DataFrame) -> list[dict]:
 
     Files whose header the tasks could not read are read again through Spark.
     """
-    rows = []
-    for row in read_headers(files).collect():
-        values = row.asDict()
-        if values.pop("header_error") is not None:
-            values["header"] = spark_first_line(spark, values["path"])
-        rows.append(values)
+    rows = [r.asDict() for r in read_headers(files).collect()]
+    missing = [r["path"] for r in rows if r.pop("header_error") is not None]
+    again = spark_first_lines(spark, missing)
+    for row in rows:
+        row["header"] = again.get(row["path"], row["header"])
     return rows

@@ -17,6 +17,18 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARS.sub(r"\\\1", path)
 
 
+def partition_folder(column: str, value: str) -> str:
+    """Folder name of a partition value as Spark writes it, special characters as %XX."""
+    return f"{column}=" + re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def same_location(a: str, b: str) -> bool:
+    """Whether two locations name one folder; a location without a scheme fits any."""
+    first, second = (urlsplit(re.sub(r"^(\w+):/(?!/)", r"\1:///", x)) for x in (a, b))
+    both = first.scheme and second.scheme
+    return path_part(a) == path_part(b) and not (both and first[:2] != second[:2])
+
+
 def path_part(location: str) -> str:
     """The path component of a location, without scheme, authority or trailing '/'.
 
@@ -27,7 +39,7 @@ def path_part(location: str) -> str:
         path = parts.path
     else:
         path = os.path.abspath(location)
-    return path.rstrip("/") or "/"
+    return re.sub("/+", "/", path).rstrip("/") or "/"
 
 
 def decoded_file_path(encoded: Column) -> Column:

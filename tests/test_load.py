@@ -385,3 +385,63 @@ def test_ledger_gains_one_file_per_run(spark, scratch):
     parts = [n for n in os.listdir(site.ledger) if n.endswith(".parquet")]
     assert len(parts) == 2
     assert len(site.ledger_rows()) == 4
+
+
+def test_stopped_reload_is_repaired_by_a_plain_run(spark, scratch, monkeypatch):
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00"), event_line("2024-01-02 00:00:00")])
+    site.run()
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-02 05:00:00")])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    for step in ("write_partitioned", "held_partitions", "clear_partitions", "sync_partitions"):
+        with monkeypatch.context() as patched:
+            patched.setattr(ingest_module, step, stop)
+            with pytest.raises(RuntimeError):
+                site.run(reload=["a.csv"])
+        assert site.run() == {"a.csv": 1}, step
+        assert site.partitions() == [("a", "2024/01/02")]
+        assert site.run() == {}
+
+
+def test_reload_in_a_session_with_dynamic_overwrite(spark, scratch):
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00"), event_line("junk")])
+    site.run()
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-02 05:00:00")])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        assert site.run(reload=["a.csv"]) == {"a.csv": 1}
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert site.partitions() == [("a", "2024/01/02")]
+
+
+def test_output_root_elsewhere_than_the_table(spark, scratch):
+    from eventlake.catalog import TableLocationError
+
+    site = Site(spark, scratch)
+    write_file(site.land, "a.csv", HEADER, [event_line("2024-01-01 00:00:00")])
+    site.run()
+    write_file(site.land, "b.csv", HEADER, [event_line("2024-01-01 00:00:00")])
+    right, site.root = site.root, site.root + "-elsewhere"
+    with pytest.raises(TableLocationError):
+        site.run()
+    site.root = right
+    assert site.run() == {"b.csv": 1}
+
+
+def test_file_of_an_export_tool(spark, scratch):
+    site = Site(spark, scratch)
+    names = HEADER.split(",")
+    values = event_line("2024-01-01 00:00:00").split(",")
+    quote = lambda fields: ",".join(f'"{x}"' if x else "" for x in fields)
+    text = "\ufeff" + quote([*names, "host, ingest"]) + "\r\n" + quote([*values, "n1"]) + "\r\n"
+    with open(f"{site.land.removeprefix('file:')}/a.csv", "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    write_file(site.land, "b.csv", HEADER, [event_line("2024-01-01 00:00:00")])
+    assert site.run() == {"a.csv": 1, "b.csv": 1}
+    rows = [tuple(r) for r in spark.table(f"`{site.db}`.`{site.table}`").drop("batch").collect()]
+    assert rows[0] == rows[1]

@@ -94,7 +94,7 @@ def test_header_checks(spark):
 def test_header_reading_and_fallback(spark, scratch):
     import os
 
-    from eventlake.sources.landing import collect_headers, read_headers, spark_first_line
+    from eventlake.sources.landing import collect_headers, read_headers, spark_first_lines
     from tests.landing import HEADER, event_line, write_file
 
     path = write_file(os.path.join(scratch, "h"), "a [1].csv", HEADER, [event_line("2024-01-01 00:00:00")])
@@ -106,7 +106,7 @@ def test_header_reading_and_fallback(spark, scratch):
     assert got["file:" + path] == (HEADER, None)
     assert got["file:" + crlf] == ("event_time,brand", None)
     assert got["file:/no/such/file.csv"][0] is None and got["file:/no/such/file.csv"][1]
-    assert spark_first_line(spark, "file:" + path) == HEADER
+    assert spark_first_lines(spark, ["file:" + path]) == {"file:" + path: HEADER}
     ok = spark.createDataFrame([("file:" + path,)], "path string")
     assert collect_headers(spark, ok) == [{"path": "file:" + path, "header": HEADER}]
 
@@ -129,3 +129,16 @@ def test_listing_modes(spark, scratch):
     children = {r.rel_path for r in list_landing(spark, land, csv_children_only=True).collect()}
     assert children == {"a.csv", "odd.csv/inner.csv"}
     assert [r.file_name for r in discover_directory(spark, land).collect()] == ["a.csv"]
+
+
+@pytest.mark.parametrize("folder, path, expected", [
+    ("s3a://bucket/", "s3a://bucket/a.csv", "a.csv"),
+    ("s3a://landing/landing", "s3a://landing/landing/a.csv", "a.csv"),
+    ("hdfs:///landing//web", "hdfs://name:8020/landing/web/old/a.csv", "old/a.csv"),
+    ("/landing/web", "file:/landing/web/a.csv", "a.csv"),
+])
+def test_path_below_the_landing_folder(spark, folder, path, expected):
+    from eventlake.sources.landing import listing_from_files
+
+    files = spark.createDataFrame([(path, 1)], "path string, length long").selectExpr("*", "timestamp_seconds(0) AS modificationTime")
+    assert listing_from_files(files, folder).first().rel_path == expected
