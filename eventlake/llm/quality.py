@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,5 +124,12 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
 
 def quality_filter(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    return judge_quality(docs, text, rules).where("kept").select("doc.*")
+    """The documents that pass every rule, with their own columns.
+
+    The numbers of documents read and kept are observed. That also keeps the optimizer
+    from moving the filter below the projection, where it would repeat every measure
+    for each rule that uses it.
+    """
+    judged = judge_quality(docs, text, rules)
+    judged = judged.observe(f"quality_{uuid4().hex}", F.count("*").alias("read"), F.count_if("kept").alias("kept"))
+    return judged.where("kept").select("doc.*")

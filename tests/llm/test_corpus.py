@@ -47,7 +47,8 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd_documents, tokeniz
         assert packing.pack_documents(docs, tokenizer).select("doc_id").count() >= rows
         assert pii.find_personal_data(docs).count() == rows
         assert quality.judge_quality(docs).count() == rows
-        assert quality.quality_filter(docs).columns == docs.columns
+        good = quality.quality_filter(docs)
+        assert good.columns == docs.columns and good.count() <= rows
         assert fingerprints.with_fingerprints(docs, {"text": "fingerprint"}).count() == rows
         assert language.identify_language(docs, language.learn_profiles(docs)).count() == rows
         assert mixing.mix_sources(docs).count() == rows
