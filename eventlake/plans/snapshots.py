@@ -6,6 +6,7 @@ A snapshot folder holds Parquet tables:
   rel_path, file_name, length, modified_at, header);
 * ``activity_log``: one row per CSV data line (path and the raw field texts);
 * ``load_ledger``: completion records (file_name, batch, finished_at);
+* ``upload_windows``: the time window that each upload covers (path, window_start);
 * ``reload_requests``: operator requests to load a named file again.
 
 Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. Beside
@@ -178,6 +179,12 @@ def shared_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.shared_days(_curated(spark, tables_dir), selected_files(spark, tables_dir))
 
 
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of selected web files that came later than the day their upload starts with, per batch and day."""
+    windows = read_table(spark, tables_dir, "upload_windows")
+    return reports.late_lines(_curated(spark, tables_dir), selected_files(spark, tables_dir), windows)
+
+
 def unparsed_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of selected web files whose event time cannot be read, per (path, event_time)."""
     return reports.unparsed_time_rows(read_lines(spark, tables_dir), selected_files(spark, tables_dir))
@@ -354,6 +361,16 @@ SELECT date_partition, count(DISTINCT batch) AS n_batches, count(*) AS n_rows
 FROM c WHERE path IN (SELECT path FROM ({DUCK_WEB_FILES})) AND date_partition IS NOT NULL
 GROUP BY date_partition HAVING count(DISTINCT batch) >= 2"""
 
+LATE_LINES_SQL = f"""
+WITH c AS ({DUCK_CURATED}), w AS (
+  SELECT path, CAST(window_start + INTERVAL 9 HOUR AS DATE) AS first_day FROM upload_windows WHERE window_start IS NOT NULL)
+SELECT batch, date_partition,
+       CAST(date_diff('day', CAST(strptime(date_partition, '%Y/%m/%d') AS DATE), first_day) AS INTEGER) AS delay_days,
+       count(*) AS n_lines
+FROM c JOIN w USING (path)
+WHERE path IN (SELECT path FROM ({DUCK_WEB_FILES})) AND CAST(strptime(date_partition, '%Y/%m/%d') AS DATE) < first_day
+GROUP BY ALL"""
+
 UNPARSED_TIME_ROWS_SQL = f"""
 WITH src AS (SELECT path, event_time FROM activity_log
              WHERE path IN (SELECT path FROM ({DUCK_WEB_FILES}))),

@@ -17,6 +17,7 @@ CASES = [
     (s.resolve_reload_requests, s.RELOAD_REQUEST_RESOLUTION_SQL),
     (s.batch_load_report, s.BATCH_LOAD_REPORT_SQL),
     (s.shared_days, s.SHARED_DAYS_SQL),
+    (s.late_lines, s.LATE_LINES_SQL),
     (s.unparsed_time_rows, s.UNPARSED_TIME_ROWS_SQL),
     (s.rejected_values, s.REJECTED_VALUES_SQL),
     (s.duplicate_lines, s.DUPLICATE_LINES_SQL),
