@@ -23,130 +23,124 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventlake.llm.shared import filled, stored
 
 CAPACITY = 2048
 END_ID = 0
-#: Tokens of this form stand for themselves wherever they occur.
-SPECIAL = "<|"
 #: Pieces of one length are ranked in groups of about this many.
 RANK_GROUP = 50_000
+#: Token bytes that a worker gathers before it hands them on.
+MOST_BYTES = 16_000_000
+
+
+#: What a byte-level vocabulary never joins: contractions, words, numbers, other signs, white space.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+
+
+def byte_ranks(tokenizer: dict) -> dict[bytes, int] | None:
+    """The vocabulary as bytes with ranks, or None where merges do not follow the order of ids."""
+    model = tokenizer["model"]
+    if tokenizer["pre_tokenizer"] != BYTE_LEVEL or tokenizer["normalizer"] or model["type"] != "BPE":
+        return None
+    merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    special = {t["content"] for t in tokenizer["added_tokens"]}
+    vocab = {token: n for token, n in model["vocab"].items() if token not in special}
+    if [vocab.get(m) for m in merges] != list(range(256, len(vocab))):
+        return None
+    # Printable bytes stand for themselves in such files, the others for the signs from U+0100 on.
+    plain = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+    return {bytes(byte[sign] for sign in token): n for token, n in vocab.items()}
 
 
 class TokenIds:
     """Token ids of texts as little-endian unsigned 32-bit values.
 
-    Byte-level vocabularies never join two words across a single space between
-    them, so texts are encoded word by word, and each word only once per worker.
+    Byte-level files are encoded by tiktoken, which gives the same ids as tokenizers
+    in a fraction of the time. All other files, texts with special tokens and very
+    long white space go to tokenizers itself.
     """
 
-    MOST_WORDS = 600_000
-    CUT = re.compile(r"(?<=\S) (?=\S)")
-    #: Letters and digits never share a token with the other signs that follow them.
-    PARTS = re.compile(r"(?<=[^\W_])(?=\W)")
+    LONG_SPACE = re.compile(r"\s{10000}")
 
     def __init__(self, tokenizer_json: str):
+        self.json = tokenizer_json
+        tokenizer = json.loads(tokenizer_json)
+        self.special = [t["content"] for t in tokenizer["added_tokens"]]
+        ranks = byte_ranks(tokenizer)
+        self.fast = ranks and tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.by_word = json.loads(tokenizer_json)["pre_tokenizer"] == {
-            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True,
-        }
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _by_parts(self, texts: list[str]) -> list[bytes]:
-        cut = [self.PARTS.split(t) if SPECIAL not in t else [t] for t in texts]
-        new = list(set().union(*cut).difference(self.parts))
-        self.parts.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts)
-        for known in (self.words, self.parts):
-            if len(known) > self.MOST_WORDS:
-                known.clear()
-        cut = [t.split(" ") for t in texts]
-        new = list(set().union(*(w[1:] for w in cut)).difference(self.words))
-        whole = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(new))  # what touches other white space stays without ids
-        self.words.update(zip(whole, self._by_parts([" " + w for w in whole]), strict=True))
-        heads = self._by_parts([w[0] for w in cut])
-        return [self._joined(*x) for x in zip(texts, heads, cut, strict=True)]
-
-    def _joined(self, text: str, head: bytes, words: list[str]) -> bytes:
-        ids = list(map(self.words.__getitem__, words[1:]))
-        if words[0][-1:].isspace() or None in ids:
-            first, *others = self.CUT.split(text)
-            ids = self._by_parts([first, *(" " + w for w in others)])
-            head = b""
-        return head + b"".join(ids)
+        return Tokenizer.from_str(self.json)
+
+    def __call__(self, text: str) -> bytes:
+        if not self.fast or any(s in text for s in self.special) or self.LONG_SPACE.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).tobytes()
 
 
 @lru_cache(maxsize=1)
 def token_ids(tokenizer_json: str) -> TokenIds:
-    """The worker's own encoder: Python workers outlive tasks, and so do the words they know."""
+    """The worker's own encoder, read once: Python workers outlive tasks."""
     return TokenIds(tokenizer_json)
 
 
-def _some(texts: list[str], most_chars: int = 2_000_000) -> Iterator[list[str]]:
-    """Runs of texts that are short enough to be held as words."""
-    run, chars = [], 0
-    for text in texts:
-        run.append(text)
-        chars += len(text)
-        if chars >= most_chars:
-            yield run
-            run, chars = [], 0
-    if run:
-        yield run
-
-
 def cut_points(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces."""
     first = length if length <= capacity else length % capacity or capacity
     return [(0, first), *((at, capacity) for at in range(first, length, capacity))]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, text="text", doc_id="doc_id") -> DataFrame:
-    """Rows (doc_id, piece, start, length, ids): a document's tokens, cut into pieces."""
+def tokenized_pieces(
+    docs: DataFrame, tokenizer_json: str, capacity: int, text="text", doc_id="doc_id", checksums: bool = False
+) -> DataFrame:
+    """Rows (doc_id, piece, start, length, ids): a document's tokens, cut into pieces.
+
+    With `checksums`, ids_crc32 takes the place of ids, which then never leave the Python worker.
+    """
     rows = docs.select(docs[doc_id].alias("doc_id"), filled(docs[text]).alias("text"))
     end = array("I", [END_ID]).tobytes()
+    name, kind, value = ("ids_crc32", pa.int64(), zlib.crc32) if checksums else ("ids", pa.binary(), bytes)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_ids(tokenizer_json)
+
+        def table(found: list[tuple]) -> pa.RecordBatch:
+            row, piece, start, length, ids = zip(*found, strict=True)
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                 pa.array(length, pa.int64()), pa.array(ids, kind)],
+                names=["doc_id", "piece", "start", "length", name],
+            )
+
         for batch in batches:
-            at = 0
-            for texts in _some(batch.column(1).to_pylist()):
-                row, piece, start, length, ids = [], [], [], [], []
-                for k, tokens in enumerate(encode(texts), at):
-                    tokens += end
-                    for n, (a, size) in enumerate(cut_points(len(tokens) // 4, capacity)):
-                        row.append(k)
-                        piece.append(n)
-                        start.append(a)
-                        length.append(size)
-                        ids.append(tokens[4 * a : 4 * (a + size)])
-                at += len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"],
-                )
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+            found, size = [], 0
+            for k, text_of_row in enumerate(batch.column(1)):
+                tokens = encode(text_of_row.as_py()) + end
+                for n, (a, count) in enumerate(cut_points(len(tokens) // 4, capacity)):
+                    found.append((k, n, a, count, value(tokens[4 * a : 4 * (a + count)])))
+                size += len(tokens)
+                if size > MOST_BYTES:
+                    yield table(found)
+                    found, size = [], 0
+            if found:
+                yield table(found)
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    ids_type = "long" if checksums else "binary"
+    return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, {name} {ids_type}")
 
 
 def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -219,9 +213,7 @@ def pack_documents(
     docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
     """Where every piece of every document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    pieces = tokenized_pieces(docs, tokenizer_json, capacity, text, doc_id)
-    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack_pieces(pieces, capacity)
+    return pack_pieces(stored(tokenized_pieces(docs, tokenizer_json, capacity, text, doc_id, checksums=True)), capacity)
 
 
 def token_sequences(

@@ -165,13 +165,14 @@ def test_packing_is_gapless_and_holds_every_token(spark, odd_documents, tokenize
     assert all(len(ids) == 4 * filled[s] <= 1024 for s, ids in sequences.items())
 
 
-def test_words_encode_like_whole_texts(tokenizer):
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
     from tokenizers import Tokenizer
 
     rng = random.Random(4)
-    texts = ["".join(rng.choices("ab1_ '.,\n\té½́ !sltd", k=60)) for _ in range(500)] + ["a<|endoftext|> b", " ", "  x "]
+    texts = ["".join(rng.choices("ab1_ '.,\n\té½́ !sltd", k=60)) for _ in range(500)] + ["a<|endoftext|> b", " ", "  x ", " " * 50_000 + "x"]
+    texts += ["".join(f"a{chr(c)}1{chr(c)} " for c in range(k, k + 512)) for k in range(0, 0xD800, 512)]
     plain = Tokenizer.from_str(tokenizer)
-    got = packing.TokenIds(tokenizer)(texts)
+    got = map(packing.TokenIds(tokenizer), texts)
     assert [list(struct.unpack(f"<{len(x) // 4}I", x)) for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
