@@ -311,6 +311,21 @@ def test_inferred_read_types(spark, scratch):
     assert 7 in [r.product_id for r in df.collect()]  # '007' loses its zeros under inference
 
 
+def test_types_that_inference_would_choose(spark, scratch):
+    from eventlake.sources.events import inferred_types
+
+    land = os.path.join(scratch, "land")
+    lines = ["007,1,1.5,2024-01-01 10:00:00 UTC,,x", "12,3000000000,2e3, 2024-01-02,,5", ",-4,7,10:00:00,,"]
+    one = "file:" + write_file(land, "a.csv", "a,b,c,d,e,f.g", lines)
+    none = "file:" + write_file(land, "b.csv", "a", [])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in inferred_types(spark, {one: "a,b,c,d,e,f.g", none: "a"}).collect()}
+    assert got == {
+        (one, "a"): ("int", 2, 1), (one, "b"): ("bigint", 3, 0), (one, "c"): ("double", 3, 0),
+        (one, "d"): ("timestamp", 3, 0), (one, "e"): ("string", 0, 0), (one, "f.g"): ("string", 2, 0),
+        (none, "a"): ("string", 0, 0),
+    }
+
+
 def test_command_line(spark, scratch, capsys):
     from eventlake.cli import main
 
