@@ -61,17 +61,8 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd_documents, tokeniz
     assert chat.training_examples(turns.limit(0)).count() == 0
 
 
-def test_near_duplicates_match_brute_force(spark, odd_documents):
-    rng = random.Random(2)
-    texts = []
-    for family in range(6):
-        base = words(rng, 60).split()
-        for _ in range(12):
-            copy = list(base)
-            for _ in range(rng.randint(0, 4)):
-                copy[rng.randrange(60)] = words(rng, 1)
-            texts.append(" ".join(copy))
-    docs = frame(spark, enumerate(texts, 1000)).unionByName(odd_documents.where("doc_id is not null")).distinct()
+def brute_force_components(docs):
+    """Shingle set and smallest linked id of each document."""
     sets = {}
     for r in docs.collect():
         w = WORD.findall((r.text or "").lower())
@@ -85,12 +76,39 @@ def test_near_duplicates_match_brute_force(spark, odd_documents):
         for j in sets:
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 parent[max(top(i), top(j))] = min(top(i), top(j))
+    return sets, top
+
+
+def test_near_duplicates_match_brute_force(spark, odd_documents):
+    rng = random.Random(2)
+    texts = []
+    for family in range(6):
+        base = words(rng, 60).split()
+        for _ in range(12):
+            copy = list(base)
+            for _ in range(rng.randint(0, 4)):
+                copy[rng.randrange(60)] = words(rng, 1)
+            texts.append(" ".join(copy))
+    docs = frame(spark, enumerate(texts, 1000)).unionByName(odd_documents.where("doc_id is not null")).distinct()
+    sets, top = brute_force_components(docs)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link_documents(docs).collect()}
     assert got == {i: (len(s), top(i)) for i, s in sets.items()}
     assert jaccard.link_documents(docs.limit(0)).count() == 0
     assert {r.doc_id for r in jaccard.first_of_each(docs).collect()} == {top(i) for i in sets}
 
 
+def test_extended_copies_link_among_documents_that_share_passages(spark):
+    rng = random.Random(8)
+    passages = [words(rng, 6) for _ in range(16)]
+    texts = []
+    for _ in range(120):
+        text = " ".join(rng.sample(passages, 3))
+        texts += [text, f"{text} {words(rng, int(18 * rng.uniform(0.15, 0.33)))}"]
+    docs = frame(spark, enumerate(texts))
+    sets, top = brute_force_components(docs)
+    assert {r.doc_id: r.component_id for r in jaccard.link_documents(docs).collect()} == {i: top(i) for i in sets}
+
+
 def test_lines_of_many_documents_go(odd_documents):
     rows = {r.doc.doc_id: r for r in line_dedup.drop_shared_lines(odd_documents).collect()}
     assert rows[100].n_dropped == 1 and rows[100].kept_text == rows[100].doc.text.split("\n")[1]
