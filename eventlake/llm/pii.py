@@ -4,8 +4,8 @@
    matches are checked (Luhn sum, digit counts, address parts), and loose ones.
 2. Each candidate is described by its format (digits, groups, separators) and its
    context (cue words before it, characters that touch it), all in small whole
-   numbers. Checked spans, and loose ones that lie inside them, are the examples of
-   personal data; all other candidates are examples against.
+   numbers. Checked spans, and loose ones with valid parts in a format or context of
+   personal data, are the examples of it; all other candidates are examples against.
 3. Spark counts examples by description. Descriptions are few, however large the
    corpus, so boosted trees are grown from these counts, for all candidates at once.
    Half of the documents train; on the other half a threshold per kind is calibrated.
@@ -29,14 +29,19 @@ from eventlake.llm.shared import filled, stored
 
 KINDS = ("email", "ip", "card", "phone")
 
+#: No letter or digit touches a loose span, nor does a digit by a point or hyphen.
+_FREE, _END = r"(?<![A-Za-z0-9]|[0-9][.-])", r"(?![A-Za-z0-9]|[.-][0-9])"
+_AREA = r"(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-])"
+
 #: Kind, strict or loose, pattern. A pattern starts where a run of its first characters
 #: starts or the last match ended; that is the leftmost match, found in linear time.
+#: Loose patterns have their borders in themselves, and their matches may overlap.
 GENERATORS = (
     ("email", True, r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     ("ip", True, r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     ("card", True, r"[0-9](?:[\x20-]?[0-9])++"),
     ("phone", True, r"\+[0-9][\x20().0-9-]+[0-9]"),
-    ("phone", False, r"(?:\([0-9]{3}\)|(?<![0-9])[0-9]{3})[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
+    ("phone", False, rf"(?:{_FREE}(?:\+[0-9]{{1,3}}[\x20.-]?|1[\x20.-]){_AREA}|{_FREE}{_AREA}|\([0-9]{{3}}\)[\x20.-]?)[0-9]{{3}}[\x20.-][0-9]{{4}}{_END}"),
 )
 
 CUES = r"(?i)(?:phone|call|tel|mobile|fax|card|visa|mail|contact|ip|host)[^A-Za-z0-9]{0,3}(?:\w+[^A-Za-z0-9]{1,3})?$"
@@ -49,7 +54,7 @@ ROUNDS, SHRINK = 20, 0.3
 PRECISION = 0.995
 LEAST_EXAMPLES = 30
 
-FEATURES = ("kind", "loose", "digits", "groups", "mark", "cue", "touched")
+FEATURES = ("kind", "loose", "digits", "groups", "mark", "cue", "touched", "sound")
 
 
 class Trees(NamedTuple):
@@ -78,39 +83,55 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _sound(kind: str, found: Column) -> Column:
+    """Whether the parts of a loose match are valid. Area and exchange codes start with 2 to 9."""
+    local = F.right(F.regexp_replace(found, "[^0-9]", ""), F.lit(10))
+    return _valid(kind, found) & (found.startswith("+") | local.rlike("^[2-9][0-9]{2}[2-9]"))
+
+
+def _telling(kind: str, s: Column) -> Column:
+    """Whether format or context of a loose match with valid parts tell personal data: numbers with points may be amounts."""
+    return (s["mark"] != 2) | (s["cue"] == 1)
+
+
 def _spans(docs: DataFrame, name: str, kind: str, strict: bool, pattern: str) -> DataFrame:
     """Add a column of candidate structs. The texts between the matches give their places and contexts."""
-    docs = docs.withColumn("found", F.regexp_extract_all("body", F.lit(pattern), F.lit(0)))
+    if not strict:  # takes one character only, so that the next match may start inside this one
+        pattern = f"(?=({pattern}))."
+    docs = docs.withColumn("found", F.regexp_extract_all("body", F.lit(pattern), F.lit(int(not strict))))
     docs = docs.withColumn("between", F.when(F.size("found") > 0, F.split("body", pattern, -1)))
     step = F.transform("found", lambda m, i: F.struct(
-        F.length(F.get("between", i)).alias("gap"), F.length(m).alias("size"), m.alias("m"),
+        F.length(F.get("between", i)).alias("gap"), (F.length(m) if strict else F.lit(1)).alias("size"), m.alias("m"),
         F.right(F.get("between", i), F.lit(CONTEXT)).alias("before"), F.left(F.get("between", i + 1), F.lit(1)).alias("after"),
     ))
     docs = docs.withColumn("steps", F.when(F.col("between").isNotNull(), step)).drop("between", "found")
-    none = F.lit(None).cast("struct<ends:array<int>,at:int>")
+    none = F.lit(None).cast("struct<starts:array<int>,at:int>")
     placed = F.when(F.col("steps").isNotNull(), F.aggregate(
-        "steps", F.struct(F.array().cast("array<int>").alias("ends"), F.lit(0).alias("at")),
+        "steps", F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("at")),
         lambda a, s: F.struct(
-            F.concat(a["ends"], F.array(a["at"] + s["gap"] + s["size"])).alias("ends"), (a["at"] + s["gap"] + s["size"]).alias("at")),
+            F.concat(a["starts"], F.array(a["at"] + s["gap"])).alias("starts"), (a["at"] + s["gap"] + s["size"]).alias("at")),
     )).otherwise(none)
-    docs = docs.withColumn("placed", placed["ends"])
+    docs = docs.withColumn("placed", placed["starts"])
     k = F.lit(KINDS.index(kind))
 
     def describe(s: Column, i: Column) -> Column:
         digits = F.length(F.regexp_replace(s["m"], "[^0-9]", ""))
         touched = s["before"].rlike(r"[A-Za-z0-9+]\x20?$") & ~s["before"].rlike(r"[A-Za-z]\x20$") | s["after"].rlike("[A-Za-z0-9]")
         return F.struct(
-            (F.get("placed", i) - s["size"]).alias("start"), F.get("placed", i).alias("end"), k.alias("kind"),
+            F.get("placed", i).alias("start"), (F.get("placed", i) + F.length(s["m"])).alias("end"), k.alias("kind"),
             F.lit(int(not strict)).alias("loose"), F.least(digits, F.lit(20)).alias("digits"),
             F.least(F.size(F.split(s["m"], "[^0-9]+")), F.lit(6)).alias("groups"),
             F.when(s["m"].contains("("), 3).when(s["m"].contains("."), 2).when(s["m"].rlike(r"[\x20-]"), 1).otherwise(0).alias("mark"),
             s["before"].rlike(CUES).cast("int").alias("cue"),
-            # The country code of a checked number does not count as touching its local part.
             (F.lit(strict) & touched).cast("int").alias("touched"),
-            (F.lit(strict) & _valid(kind, s["m"])).alias("valid"),
+            (_valid(kind, s["m"]) if strict else _sound(kind, s["m"])).cast("int").alias("sound"),
         )
 
-    return docs.withColumn(name, F.coalesce(F.transform("steps", describe), F.array())).drop("steps", "placed")
+    def judge(s: Column) -> Column:
+        return s.withField("valid", (s["sound"] == 1) & (F.lit(True) if strict else _telling(kind, s)))
+
+    spans = F.transform(F.transform("steps", describe), judge)
+    return docs.withColumn(name, F.coalesce(spans, F.array())).drop("steps", "placed")
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -122,17 +143,14 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     for name, generator in zip(names, GENERATORS, strict=True):
         rows = _spans(rows, name, *generator)
     rows = rows.select("doc", "half", F.concat(*names).alias("spans"))
-    rows = rows.withColumn("sure", F.filter("spans", lambda s: s["valid"]))
-    inside = F.transform("spans", lambda s: s.withField("valid", s["valid"] | (
-        (s["loose"] == 1) & F.exists("sure", lambda b: (b["kind"] == s["kind"]) & (b["start"] <= s["start"]) & (s["end"] <= b["end"])))))
-    return rows.select("doc", "half", "sure", inside.alias("spans"))
+    return rows.withColumn("sure", F.filter("spans", lambda s: s["valid"] & (s["loose"] == 0)))
 
 
 def _best_split(rows: list[tuple[tuple, float, float]]) -> tuple[int, int] | None:
     """Feature and bound with the largest gain over rows (description, gradient, curvature)."""
     total_g, total_h = sum(r[1] for r in rows), sum(r[2] for r in rows)
     best, found = 1e-6, None
-    for f in range(len(FEATURES)):
+    for f in range(len(rows[0][0]) if rows else 0):
         sums: dict[int, list[float]] = {}
         for x, g, h in rows:
             entry = sums.setdefault(x[f], [0.0, 0.0])
@@ -221,16 +239,20 @@ def _selected(model: Trees, s: Column) -> Column:
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Columns `doc` (the row without its text), `base` and `spans`: arrays of (start, kind, end) in order.
 
-    `base` has the checked spans; `spans` also those that the trees select and no checked span overlaps.
+    `base` has the checked spans; `spans` also those that the trees select and no checked
+    span overlaps. Of selected spans that overlap each other the first stays.
     """
     found = stored(candidates(docs, text))
     model = learn_trees(found)
     slim = lambda s: F.struct(s["start"], s["kind"], s["end"])
     extra = F.filter("spans", lambda s: (s["loose"] == 1) & _selected(model, s) & ~F.exists(
         "sure", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    apart = F.aggregate(
+        F.sort_array(F.transform(extra, slim)), F.array().cast("array<struct<start:int,kind:int,end:int>>"),
+        lambda kept, s: F.when(F.exists(kept, lambda k: s["start"] < k["end"]), kept).otherwise(F.concat(kept, F.array(s))))
     return found.select(
         "doc", F.sort_array(F.transform("sure", slim)).alias("base"),
-        F.sort_array(F.concat(F.transform("sure", slim), F.transform(extra, slim))).alias("spans"),
+        F.sort_array(F.concat(F.transform("sure", slim), apart)).alias("spans"),
     )
 
 

@@ -144,6 +144,19 @@ def test_personal_data_has_places_and_can_be_redacted(spark):
     assert "[email], ip [ip] or 10.0.0.999, card [card], not" in redacted and redacted.endswith("call [phone]")
 
 
+def added_spans(spark, texts):
+    """Texts of the spans that the trees add to the checked ones, by document."""
+    rows = pii.find_personal_data(frame(spark, enumerate(texts))).select("doc.doc_id", "base", "spans").collect()
+    return {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s not in r.base] for r in rows if r.spans != r.base}
+
+
+def test_phone_numbers_before_addresses_are_found_among_many_others(spark):
+    # Made-up numbers and addresses.
+    texts = [f"so +1 ({200 + i}) 555-{1000 + i} it is" for i in range(300)]
+    texts += [f"so +1 (826) 555-{4000 + i} 190.137.223.{i} it is" for i in range(6)]
+    assert added_spans(spark, texts) == {300 + i: [f"+1 (826) 555-{4000 + i}"] for i in range(6)}
+
+
 def test_trees_find_what_counts_tell():
     # Digits 7 mark personal data, digits 5 never do.
     counts = [((3, 1, digits, 1, 0, 0, 0), 100, 100 if digits == 7 else 0) for digits in (5, 7)]
