@@ -42,6 +42,11 @@ GENERATORS = (
     ("card", True, r"[0-9](?:[\x20-]?[0-9])++"),
     ("phone", True, r"\+[0-9][\x20().0-9-]+[0-9]"),
     ("phone", False, rf"(?:{_FREE}(?:\+[0-9]{{1,3}}[\x20.-]?|1[\x20.-]){_AREA}|{_FREE}{_AREA}|\([0-9]{{3}}\)[\x20.-]?)[0-9]{{3}}[\x20.-][0-9]{{4}}{_END}"),
+    # One card number, also in a longer run of digits: whole groups only.
+    ("card", False, rf"(?<![A-Za-z0-9])(?:[0-9]{{14,19}}|[0-9]{{4}}(?:[\x20-][0-9]{{4}}){{3}}(?:[\x20-][0-9]{{3}})?|[0-9]{{4}}[\x20-][0-9]{{6}}[\x20-][0-9]{{4,5}})(?![A-Za-z0-9])"),
+    # Addresses written so that programs do not link them: 10[.]0[.]0[.]1, name [at] host.org.
+    ("ip", False, rf"{_FREE}[0-9]{{1,3}}(?:(?:\.|\[\.\]|\(\.\))[0-9]{{1,3}}){{3}}(?![A-Za-z0-9]|[.-][0-9]|\[\.)"),
+    ("email", False, r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20?[\[(](?:at|AT|@)[\])]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(](?:dot|DOT|\.)[\])]\x20?)[A-Za-z0-9-]++)++"),
 )
 
 CUES = r"(?i)(?:phone|call|tel|mobile|fax|card|visa|mail|contact|ip|host)[^A-Za-z0-9]{0,3}(?:\w+[^A-Za-z0-9]{1,3})?$"
@@ -85,13 +90,15 @@ def _valid(kind: str, found: Column) -> Column:
 
 def _sound(kind: str, found: Column) -> Column:
     """Whether the parts of a loose match are valid. Area and exchange codes start with 2 to 9."""
+    if kind != "phone":
+        return _valid(kind, F.regexp_replace(found, r"[\[\]()]", ""))
     local = F.right(F.regexp_replace(found, "[^0-9]", ""), F.lit(10))
     return _valid(kind, found) & (found.startswith("+") | local.rlike("^[2-9][0-9]{2}[2-9]"))
 
 
 def _telling(kind: str, s: Column) -> Column:
-    """Whether format or context of a loose match with valid parts tell personal data: numbers with points may be amounts."""
-    return (s["mark"] != 2) | (s["cue"] == 1)
+    """Whether format or context of a loose match with valid parts tell personal data: phone numbers with points may be amounts."""
+    return (s["mark"] != 2) | (s["cue"] == 1) if kind == "phone" else F.lit(True)
 
 
 def _spans(docs: DataFrame, name: str, kind: str, strict: bool, pattern: str) -> DataFrame:
@@ -121,7 +128,7 @@ def _spans(docs: DataFrame, name: str, kind: str, strict: bool, pattern: str) ->
             F.get("placed", i).alias("start"), (F.get("placed", i) + F.length(s["m"])).alias("end"), k.alias("kind"),
             F.lit(int(not strict)).alias("loose"), F.least(digits, F.lit(20)).alias("digits"),
             F.least(F.size(F.split(s["m"], "[^0-9]+")), F.lit(6)).alias("groups"),
-            F.when(s["m"].contains("("), 3).when(s["m"].contains("."), 2).when(s["m"].rlike(r"[\x20-]"), 1).otherwise(0).alias("mark"),
+            F.when(s["m"].rlike(r"[(\[]"), 3).when(s["m"].contains("."), 2).when(s["m"].rlike(r"[\x20-]"), 1).otherwise(0).alias("mark"),
             s["before"].rlike(CUES).cast("int").alias("cue"),
             (F.lit(strict) & touched).cast("int").alias("touched"),
             (_valid(kind, s["m"]) if strict else _sound(kind, s["m"])).cast("int").alias("sound"),

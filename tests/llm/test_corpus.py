@@ -157,6 +157,14 @@ def test_phone_numbers_before_addresses_are_found_among_many_others(spark):
     assert added_spans(spark, texts) == {300 + i: [f"+1 (826) 555-{4000 + i}"] for i in range(6)}
 
 
+def test_cards_side_by_side_and_rewritten_addresses_are_found(spark):
+    # Made-up numbers and addresses; the card numbers are common test numbers.
+    texts = [f"{'card 4111 1111 1111 1111' if i % 2 else 'no 4111 1111 1111 1112'} from a{i}@x.example.org at 10.0.{i % 200}.1 so" for i in range(300)]
+    texts += ["so 4111111111111111 5555555555554444 it", "so 1234 4111 1111 1111 1111 it", "so 10[.]0[.]0[.]7 it", "so a.b [at] example.org it"]
+    assert added_spans(spark, texts) == {
+        300: ["4111111111111111", "5555555555554444"], 301: ["4111 1111 1111 1111"], 302: ["10[.]0[.]0[.]7"], 303: ["a.b [at] example.org"]}
+
+
 def test_trees_find_what_counts_tell():
     # Digits 7 mark personal data, digits 5 never do.
     counts = [((3, 1, digits, 1, 0, 0, 0), 100, 100 if digits == 7 else 0) for digits in (5, 7)]
