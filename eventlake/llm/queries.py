@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import jaccard, language, line_dedup, mixing, packing, pii, quality, toxicity
+from eventlake.llm import jaccard, language, line_dedup, main_text, mixing, packing, pii, quality, toxicity
 from eventlake.llm.shared import table
 
 
@@ -72,3 +72,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest id among those that it is linked with by near-equal texts."""
     return jaccard.link_documents(table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(table(spark, sf_dir, "pages"))

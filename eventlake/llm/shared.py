@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +68,12 @@ def small_enough(rows: DataFrame, row_bytes: int) -> DataFrame:
 def same(left: DataFrame, right: DataFrame, columns: dict[str, str]) -> Column:
     """Join condition on columns of either side, with null equal to null."""
     return reduce(Column.__and__, [left[a].eqNullSafe(right[b]) for a, b in columns.items()])
+
+
+def parts_by_size(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about `most` bytes of text each; a longer text has one of its own."""
+    before = np.cumsum(np.append(0, pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))) // most
+    cuts = np.flatnonzero(np.diff(before[:-1])) + 1
+    for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        if b > a:
+            yield batch.slice(a, b - a)
