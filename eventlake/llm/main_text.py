@@ -119,6 +119,11 @@ class _Page:
             self.text.append(" ")
         if tag in _INLINE or tag in _VOID and tag != "hr":
             return
+        if tag in _SILENT:  # breaks no line
+            self.elements.append([tag, (), self.open[-1], False])
+            self.open.append(len(self.elements) - 1)
+            self.silent += 1
+            return
         self.end_block()
         if tag == "hr":
             return
@@ -137,14 +142,14 @@ class _Page:
                 self.elements[k][3] = True
         self.elements.append([tag, {w.lower() for w in _WORD.findall(names)}, self.open[-1], False])
         self.open.append(len(self.elements) - 1)
-        self.silent += tag in _SILENT
 
     def end(self, tag: str):
         if tag == "a":
             self.in_link = False
         if tag in _INLINE or tag in _VOID:
             return
-        self.end_block()
+        if tag not in _SILENT:
+            self.end_block()
         for depth in range(len(self.open) - 1, 0, -1):
             if self.elements[self.open[depth]][0] == tag:
                 return self.leave(depth)
