@@ -116,9 +116,26 @@ def check_location(spark: SparkSession, database: str, table: str, root: str) ->
         raise TableLocationError(f"{table_name(database, table)} lies at {location}, not at the output root {root}")
 
 
+def _no_rows(columns: list[str]) -> str:
+    """Select list of nulls typed like the table's columns."""
+    return ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in TABLE_SCHEMA if f.name in columns)
+
+
+def clear_batches(spark: SparkSession, database: str, table: str, batches: list[str]) -> None:
+    """Remove all rows and partitions of the given batches, with one statement per batch however many days it has.
+
+    Sessions that overwrite partitions dynamically by default keep the rows; `clear_partitions` removes them there.
+    """
+    batch, day = map(quote_identifier, PARTITION_COLUMNS)
+    nothing = _no_rows([f.name for f in TABLE_SCHEMA if f.name != PARTITION_COLUMNS[0]])
+    for value in batches:
+        spark.sql(f"INSERT OVERWRITE TABLE {table_name(database, table)} PARTITION ({batch} = {_partition_value(value)}, {day}) "
+                  f"SELECT {nothing} WHERE false")
+
+
 def clear_partitions(spark: SparkSession, database: str, table: str, partitions: list[tuple[str, str | None]]) -> None:
     """Remove the given (batch, date_partition) pairs with their rows; no other partition is read or written."""
-    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in TABLE_SCHEMA if f.name not in PARTITION_COLUMNS)
+    nothing = _no_rows([f.name for f in TABLE_SCHEMA if f.name not in PARTITION_COLUMNS])
     # Overwriting a partition that the catalog does not know would leave an empty folder behind.
     add_partitions(spark, database, table, partitions)
     for batch, day in partitions:

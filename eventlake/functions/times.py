@@ -9,6 +9,8 @@ applies the target zone's historical rules (for Seoul, +10 h during the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -123,6 +125,13 @@ def day_key(wall_text: Column | str, fmt: str = DEFAULT_DAY_FORMAT) -> Column:
     return F.when(w.isNotNull(), rendered)
 
 
+def fits_day_format(key: Column | str, fmt: str = DEFAULT_DAY_FORMAT) -> Column:
+    """Whether a day key can come from ``day_key`` with this pattern."""
+    fields = {"yyyy": r"\d{4,}", "MM": r"\d{2}", "dd": r"\d{2}"}
+    pattern = "".join(fields.get(part, re.escape(part)) for part in re.split("(yyyy|MM|dd)", fmt))
+    return _col(key).rlike(rf"^{pattern}\z")
+
+
 def stored_local_timestamp(epoch: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """TIMESTAMP stored in the published table's ``timestamp_kst`` column.
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,15 +35,19 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventlake.catalog import (
     add_partitions,
     check_location,
+    clear_batches,
     clear_partitions,
     ensure_database,
     ensure_table,
+    registered_partitions,
     sync_partitions,
     table_name,
 )
+from eventlake.functions.times import fits_day_format
 from eventlake.operators.curate import curate_events
 from eventlake.operators.discovery import discover_files
 from eventlake.operators.ledger import finished_records, pending_files, read_ledger, record_completed, reload_notes
+from eventlake.plans.rewrite import finish_rewrite
 from eventlake.schema import (
     DEFAULT_CODEC,
     DEFAULT_DAY_FORMAT,
@@ -129,10 +133,9 @@ def select_files(spark: SparkSession, input_dir: str, ledger_path: str, reload:
         .groupBy("path", "file_name", "batch")
         .agg(F.max("replace").alias("replace"))
     )
-    return [
-        LandingFile(r["path"], r["file_name"], r["batch"], bool(r["replace"]), r["header"])
-        for r in collect_headers(spark, chosen)
-    ]
+    found = [LandingFile(r["path"], r["file_name"], r["batch"], r["replace"]) for r in chosen.collect()]
+    headers = _headers(spark, found)
+    return [replace(f, header=headers[f.path]) for f in found]
 
 
 def _headers(spark: SparkSession, files: list[LandingFile]) -> dict[str, str]:
@@ -177,6 +180,7 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     ensure_database(spark, database)
     ensure_table(spark, database, table, root, options)
     check_location(spark, database, table, root)
+    finish_rewrite(spark, root, database, table, settings.max_records_per_file, settings.codec)
 
     def listed(chosen: list[LandingFile]) -> DataFrame:
         return spark.createDataFrame(
@@ -186,6 +190,11 @@ def load_files(spark: SparkSession, files: list[LandingFile], root: str, ledger_
     replaced = [f for f in files if f.replace]
     if ledger_path is not None and replaced:
         record_completed(listed(replaced), reload_notes(ledger_path))
+        # Days keyed by another pattern are sure to be left over, so those batches go as a whole first.
+        # Should the run stop here, its note makes the next one load them.
+        old_keys = registered_partitions(spark, database, table).where(~fits_day_format("date_partition", settings.fmt))
+        stale = {r.batch for r in old_keys.select("batch").distinct().collect()}
+        clear_batches(spark, database, table, sorted(stale & {f.batch for f in replaced}))
 
     # One write for every file of the run; the (batch, day) pairs it writes are collected on the way.
     written = Observation(f"written_partitions_{uuid.uuid4().hex}")

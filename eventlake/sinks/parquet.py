@@ -36,6 +36,9 @@ def writer_options(codec: str = DEFAULT_CODEC, max_records_per_file: int = DEFAU
         "compression": "uncompressed" if codec == "none" else codec,
         "maxRecordsPerFile": str(max_records_per_file),
         "parquet.block.size": str(row_group_bytes),
+        # Lets a search for one user skip row groups; Parquet writes it only where a column's dictionary can't tell.
+        "parquet.bloom.filter.enabled#user_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
     }
 
 

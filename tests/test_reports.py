@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.operators import ledger, reports
 from eventlake.operators.curate import curate_events
+from eventlake.schema import REQUIRED_COLUMNS
 
 FILES = [("/l/a.csv", "a.csv", "a"), ("/l/a (1).csv", "a (1).csv", "a (1)"), ("/l/c.csv", "c.csv", "c")]
 LINES = [  # path, event_time, price, user_id, user_session; 16:00 in UTC is the next day in Seoul
@@ -92,3 +94,15 @@ def test_reload_requests(spark, files):
     got = rows(reports.reload_request_resolution(requests, files, recorded), "request_id", "target_path", "action", "first_request")
     assert got == [(1, "/l/a.csv", "reload", False), (2, "/l/a.csv", "reload", True), (3, "/l/c.csv", "load", True),
                    (4, None, "none", True), (5, None, "none", False)]
+
+
+def test_far_future_days(spark):
+    lines = [("/w/a.csv", t, *[None] * 8) for t in ("9999-12-31 23:00:00", "2024-01-01 00:00:00")]
+    raw = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in ("path", *REQUIRED_COLUMNS)))
+    files = spark.createDataFrame([("/w/a.csv", "a")], "path string, batch string")
+    windows = spark.createDataFrame([("/w/a.csv", "2024-01-04 00:00:00")], "path string, window_start string")
+    late = reports.late_lines(curate_events(raw), files, windows)
+    assert [tuple(r) for r in late.collect()] == [("a", "2024/01/01", 3, 1)]
+    events = spark.createDataFrame([("s", "1", "10000-01-01 08:00:00", "view", 1.0)],
+                                   "user_session string, user_id string, kst_time string, event_type string, price double")
+    assert reports.build_sessions(events.withColumn("batch", F.lit("a"))).first().date_partition == "10000/01/01"
