@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("activity_log", "landing_files", "load_ledger", "reload_requests", "upload_windows")
+TABLES = ("activity_log", "landing_files", "load_ledger", "reload_requests", "upload_windows", "sale_log", "replaced_lines")
 
 
 def duck(sql: str, tables_dir: Path | str) -> pd.DataFrame:
