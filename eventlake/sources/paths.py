@@ -6,7 +6,7 @@ import os
 import re
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _GLOB_CHARS = re.compile(r"([\\{}\[\]*?])")
@@ -22,6 +22,13 @@ def partition_folder(column: str, value: str) -> str:
     return f"{column}=" + re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
 
 
+def folder_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """Names directly below a folder, empty files included, each with whether it is a folder itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted((e.getPath().getName(), e.isDirectory()) for e in entries)
+
+
 def same_location(a: str, b: str) -> bool:
     """Whether two locations name one folder; a location without a scheme fits any."""
     first, second = (urlsplit(re.sub(r"^(\w+):/(?!/)", r"\1:///", x)) for x in (a, b))
