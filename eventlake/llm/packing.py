@@ -104,33 +104,32 @@ def cut_points(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_json: str, capacity: int, text="text", doc_id="doc_id", checksums: bool = False
+    docs: DataFrame, tokenizer_json: str, capacity: int, text="text", doc_id="doc_id", with_ids: bool = False
 ) -> DataFrame:
-    """Rows (doc_id, piece, start, length, ids): a document's tokens, cut into pieces.
+    """Rows (doc_id, piece, start, length, ids_crc32): a document's tokens, cut into pieces.
 
-    With `checksums`, ids_crc32 takes the place of ids, which then never leave the Python worker.
+    With `with_ids`, the token ids follow; otherwise they never leave the Python worker.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), filled(docs[text]).alias("text"))
     end = array("I", [END_ID]).tobytes()
-    name, kind, value = ("ids_crc32", pa.int64(), zlib.crc32) if checksums else ("ids", pa.binary(), bytes)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_ids(tokenizer_json)
 
         def table(found: list[tuple]) -> pa.RecordBatch:
             row, piece, start, length, ids = zip(*found, strict=True)
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), pa.array(ids, kind)],
-                names=["doc_id", "piece", "start", "length", name],
-            )
+            columns = {
+                "doc_id": batch.column(0).take(pa.array(row)), "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
+                "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()),
+            }
+            return pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(ids, pa.binary())} if with_ids else {}))
 
         for batch in batches:
             found, size = [], 0
             for k, text_of_row in enumerate(batch.column(1)):
                 tokens = encode(text_of_row.as_py()) + end
                 for n, (a, count) in enumerate(cut_points(len(tokens) // 4, capacity)):
-                    found.append((k, n, a, count, value(tokens[4 * a : 4 * (a + count)])))
+                    found.append((k, n, a, count, bytes(tokens[4 * a : 4 * (a + count)])))
                 size += len(tokens)
                 if size > MOST_BYTES:
                     yield table(found)
@@ -139,8 +138,7 @@ def tokenized_pieces(
                 yield table(found)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    ids_type = "long" if checksums else "binary"
-    return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, {name} {ids_type}")
+    return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -210,19 +208,17 @@ def read_tokenizer(path: str) -> str:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, text: str = "text", doc_id: str = "doc_id", with_ids: bool = False
 ) -> DataFrame:
-    """Where every piece of every document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    return pack_pieces(stored(tokenized_pieces(docs, tokenizer_json, capacity, text, doc_id, checksums=True)), capacity)
+    """Where every piece of every document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
+    With `with_ids`, each piece also carries its token ids, little-endian numbers of 32 bits: the training data.
+    """
+    return pack_pieces(stored(tokenized_pieces(docs, tokenizer_json, capacity, text, doc_id, with_ids)), capacity)
 
-def token_sequences(
-    docs: DataFrame, placed: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, text="text", doc_id="doc_id"
-) -> DataFrame:
-    """The sequences themselves, (sequence_id, ids), for documents with distinct ids."""
-    pieces = tokenized_pieces(docs, tokenizer_json, capacity, text, doc_id).select("doc_id", "piece", "ids")
-    slots = placed.select(F.col("doc_id").alias("of"), F.col("piece").alias("of_piece"), "sequence_id", "offset")
-    rows = pieces.join(slots, pieces["doc_id"].eqNullSafe(slots["of"]) & (F.col("piece") == F.col("of_piece")))
+
+def token_sequences(packed: DataFrame) -> DataFrame:
+    """Whole sequences (sequence_id, ids) from pieces packed with their ids."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
-    return rows.groupBy("sequence_id").agg(joined.alias("ids"))
+    return packed.groupBy("sequence_id").agg(joined.alias("ids"))

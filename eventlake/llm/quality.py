@@ -21,21 +21,27 @@ from eventlake.llm.shared import SPACE_PATTERN, filled
 
 
 class Rule(NamedTuple):
-    """Share `part / whole` that a document must have; a null bound is open."""
+    """Share `part / whole` that a document must have; a null bound is open.
+
+    The rule leaves alone texts of which the measure `unless` makes up `EXEMPT_SHARE` of the characters.
+    """
 
     name: str
     part: str
     whole: str
     least: float | None
     most: float | None
+    unless: str | None = None
 
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German and Spanish; then of further languages in the same letters:
+#: Italian, Portuguese, Dutch, the Scandinavian ones, Indonesian and Swahili.
 STOP_WORDS = (
     "the of and to a in that is was for it with as be on by at are this or from "
     "de la le et les des en un une que est dans pour du au par sur "
     "der die das und ist von zu den mit ein im für nicht "
-    "el y los las del se por con para su es no lo"
+    "el y los las del se por con para su es no lo "
+    "di che il non da do em uma van het een dat och att det som er og til yang dan ini itu untuk dengan ya wa kwa katika"
 ).split()
 
 RULES = (
@@ -43,10 +49,14 @@ RULES = (
     Rule("symbols per character", "n_symbols", "word_chars", None, 0.05),
     Rule("exclamation marks per word", "n_shouts", "n_words", None, 0.3),
     Rule("capitals per character", "n_capitals", "word_chars", None, 0.4),
-    Rule("stop words per word", "n_stop_words", "n_words", 0.04, None),
+    Rule("stop words per word", "n_stop_words", "n_words", 0.04, None, unless="n_other_letters"),
     Rule("repeated lines per line", "n_dup_lines", "n_lines", None, 0.5),
 )
 
+#: Letters of the languages whose function words are known. Texts with others, as in Polish or Russian, are not judged by them.
+KNOWN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿŒœªº"
+EXEMPT_SHARE = 0.01
+
 #: A document needs this many words, and at most half of them may lie in repeated three-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -79,6 +89,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         _removed(F.col("body"), "!").cast("long").alias("n_shouts"),
         _removed(F.col("body"), r"\p{Lu}").cast("long").alias("n_capitals"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        _removed(F.col("body"), rf"[\p{{L}}\p{{M}}&&[^{KNOWN_LETTERS}]]").cast("long").alias("n_other_letters"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         window.alias("windows"),
@@ -111,10 +122,11 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     tests = []
     for rule in rules:
         share = F.when(F.col(rule.whole) > 0, F.col(rule.part) / F.col(rule.whole)).otherwise(0.0)
+        exempt = F.lit(False) if rule.unless is None else F.col(rule.unless) >= F.greatest(F.lit(1), EXEMPT_SHARE * F.col("word_chars"))
         if rule.least is not None:
-            tests.append(share >= rule.least)
+            tests.append(exempt | (share >= rule.least))
         if rule.most is not None:
-            tests.append(share <= rule.most)
+            tests.append(exempt | (share <= rule.most))
     return reduce(Column.__and__, tests, ~base_failed())
 
 

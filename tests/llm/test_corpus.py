@@ -130,6 +130,22 @@ def test_quality_counts_match_a_plain_loop(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
 
 
+def test_clean_texts_in_other_languages_are_kept(spark):
+    # Opening articles of the Universal Declaration of Human Rights.
+    texts = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать "
+        "в отношении друг друга в духе братства. Каждый человек должен обладать всеми правами и всеми свободами, провозглашенными "
+        "настоящей Декларацией, без какого бы то ни было различия, как-то в отношении расы, цвета кожи, пола, языка, религии, "
+        "политических или иных убеждений, национального или социального происхождения, имущественного, сословного или иного положения.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i powinni "
+        "postępować wobec innych w duchu braterstwa. Każdy człowiek posiada wszystkie prawa i wolności zawarte w niniejszej Deklaracji "
+        "bez względu na jakiekolwiek różnice rasy, koloru, płci, języka, wyznania, poglądów politycznych i innych, narodowości, "
+        "pochodzenia społecznego, majątku, urodzenia lub jakiegokolwiek innego stanu. Każdy człowiek ma prawo do życia i wolności.",
+        " ".join(f"keyword{i} cheap offer" for i in range(30)),
+    ]
+    assert [r.kept for r in quality.judge_quality(frame(spark, enumerate(texts)).coalesce(1)).collect()] == [True, True, False]
+
+
 def test_personal_data_has_places_and_can_be_redacted(spark):
     # Made-up addresses and numbers.
     text = "\U0001f600 mail a.b@x.example.org, ip 10.0.0.1 or 10.0.0.999, card 4111 1111 1111 1111, not 4111 1111 1111 1112, call +1 (555) 010-1234"
@@ -190,8 +206,8 @@ def test_packing_is_gapless_and_holds_every_token(spark, odd_documents, tokenize
     from tokenizers import Tokenizer
 
     docs = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"]).cache()
-    placed = packing.pack_documents(docs, tokenizer, capacity=256).cache()
-    sequences = {r.sequence_id: r.ids for r in packing.token_sequences(docs, placed, tokenizer, capacity=256).collect()}
+    placed = packing.pack_documents(docs, tokenizer, capacity=256, with_ids=True).cache()
+    sequences = {r.sequence_id: r.ids for r in packing.token_sequences(placed).collect()}
     plain, parts, filled = Tokenizer.from_str(tokenizer), {}, Counter()
     for r in placed.collect():
         ids = sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
