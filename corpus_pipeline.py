@@ -3,6 +3,12 @@
 `run(spark, sf_dir)` takes `documents` of a folder through all `STAGES`. Each stage
 gets what the one before it kept, written as Parquet and read again, so a lost
 executor costs at most one stage's work. All but the last return documents.
+
+The result has one row per piece of a document: its token ids and its place in a training
+sequence of 2048 tokens; `packing.token_sequences` joins them to whole sequences. An
+empty table gives an empty result; null texts go with the quality rules; of rows that
+share an id or have none, equal ones count once; columns other than doc_id, text and
+source may be missing, and further ones are carried along until packing.
 """
 
 from __future__ import annotations
@@ -24,8 +30,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
     cleaned = line_dedup.drop_shared_lines(docs)
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
-    return cleaned.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    return cleaned.select(*(new.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +45,9 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents in training sequences."""
+    """The training data: pieces of all documents with their token ids and places in sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, packing.read_tokenizer(path))
+    return packing.pack_documents(docs, packing.read_tokenizer(path), with_ids=True)
 
 
 STAGES = [
