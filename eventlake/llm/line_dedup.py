@@ -57,7 +57,9 @@ def drop_shared_lines(
     lines = stored(docs.select(docs[doc_id].alias("id"), F.xxhash64(body).alias("version"), keys.alias("keys")))
     at = lines.select("id", "version", F.posexplode("keys").alias("at", "key")).where("key is not null")
     at = at.select("id", "version", "at", "key.*")
-    found = at.join(shared_lines(lines, least_documents), ["h", "g"], "left_semi")
+    # Sent to where the lines are, if few enough: the places of a very common line then stay spread out.
+    shared = small_enough(stored(shared_lines(lines, least_documents)), 12)
+    found = at.join(shared, ["h", "g"], "left_semi")
     # sort_array: a retried task then writes the same rows.
     drops = stored(found.groupBy("id", "version").agg(F.sort_array(F.collect_set("at")).alias("drops")))
 

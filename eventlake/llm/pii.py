@@ -2,13 +2,14 @@
 
 1. Generators with high recall propose overlapping spans: strict patterns, whose
    matches are checked (Luhn sum, digit counts, address parts), and loose ones.
-2. Each candidate is described by its format (digits, groups, separators) and its
-   context (cue words before it, characters that touch it), all in small whole
-   numbers. Checked spans, and loose ones with valid parts in a format or context of
-   personal data, are the examples of it; all other candidates are examples against.
-3. Spark counts examples by description. Descriptions are few, however large the
-   corpus, so boosted trees are grown from these counts, for all candidates at once.
-   Half of the documents train; on the other half a threshold per kind is calibrated.
+2. Each candidate is described by its format (digits, groups, separators), its context
+   (cue words before it, characters that touch it) and whether its parts are valid, all
+   in small whole numbers.
+3. Boosted trees learn from labelled examples (`EXAMPLES`): sentences with personal data
+   and with numbers that only look like it. Spark describes their candidates as it does
+   those of any text and counts them by description. Half of the examples train; on the
+   other half a threshold per kind is calibrated. The examples are always the same, so a
+   text has the same spans alone as in any table.
 4. The trees become one SQL expression, which selects further spans. Checked spans
    always stay.
 
@@ -20,9 +21,12 @@ columns pass through, whatever their names. No user function takes part.
 from __future__ import annotations
 
 import math
+import random
+import re
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.shared import filled, stored
@@ -55,9 +59,25 @@ CUES = r"(?i)(?:phone|call|tel|mobile|fax|card|visa|mail|contact|ip|host)[^A-Za-
 CONTEXT = 24
 
 ROUNDS, SHRINK = 20, 0.3
-#: A kind's threshold is the lowest score above which at least this share of held-out candidates is personal data.
-PRECISION = 0.995
-LEAST_EXAMPLES = 30
+#: From a kind's threshold on, at least this share of the held-out candidates of each score is personal data.
+#: Of card numbers in a row, one candidate in ten between them passes the check by chance; redacting it does no harm.
+PRECISION = 0.8
+
+#: Made-up sentences: kind, whether it is personal data, and how it is written. # is a digit, ~ a digit from 2 on,
+#: V a valid card number in groups of four, v the same without spaces, X and x card numbers with a wrong check digit.
+EXAMPLES = (
+    ("phone", True, "call (~##) ~##-####|at (~##) ~##-#### or|is ~##-~##-#### now|+1 (~##) ~##-#### 10.0.0.1|so 1-~##-~##-#### it|"
+                    "phone ~##.~##.####|Tel. +1 ~##.~##.####|fax: ~## ~## ####|mobile 1 ~## ~## ####|+44 ~## ~##-#### or"),
+    ("phone", False, "sold ~##.~##.#### units|part 0##-~##-#### fits|lot ~##-1##-#### of|sum 1##.###.#### so|row (0##) ###-#### has|call 1##-0##-####|"
+                     "about ~##.~##.#### in all|call 0##.1##.####"),
+    ("card", True, "paid V V today|card v v|no. 12## V so|visa V V|so v v it|#### V then"),
+    ("card", False, "order X X shipped|serial x x|card X X|so #### X it|id x x end|visa x x"),
+    ("ip", True, "host 10[.]0[.]#[.]##|from 1##[.]2#[.]#[.]# on|ip 10(.)1#(.)##(.)#|so ~#.~#.#.# it"),
+    ("ip", False, "build 3~#[.]4##[.]#[.]# of|ratio 9##(.)#(.)#(.)# or|ip 7##[.]8##[.]9##[.]#"),
+    ("email", True, "ask a.b [at] example.org now|mail team(at)example(dot)com|write x_y [AT] mail.example.net|so info [at] example [dot] org it"),
+)
+#: Sentences made of each form.
+VARIANTS = 40
 
 FEATURES = ("kind", "loose", "digits", "groups", "mark", "cue", "touched", "sound")
 
@@ -96,11 +116,6 @@ def _sound(kind: str, found: Column) -> Column:
     return _valid(kind, found) & (found.startswith("+") | local.rlike("^[2-9][0-9]{2}[2-9]"))
 
 
-def _telling(kind: str, s: Column) -> Column:
-    """Whether format or context of a loose match with valid parts tell personal data: phone numbers with points may be amounts."""
-    return (s["mark"] != 2) | (s["cue"] == 1) if kind == "phone" else F.lit(True)
-
-
 def _spans(docs: DataFrame, name: str, kind: str, strict: bool, pattern: str) -> DataFrame:
     """Add a column of candidate structs. The texts between the matches give their places and contexts."""
     if not strict:  # takes one character only, so that the next match may start inside this one
@@ -134,23 +149,19 @@ def _spans(docs: DataFrame, name: str, kind: str, strict: bool, pattern: str) ->
             (_valid(kind, s["m"]) if strict else _sound(kind, s["m"])).cast("int").alias("sound"),
         )
 
-    def judge(s: Column) -> Column:
-        return s.withField("valid", (s["sound"] == 1) & (F.lit(True) if strict else _telling(kind, s)))
-
-    spans = F.transform(F.transform("steps", describe), judge)
-    return docs.withColumn(name, F.coalesce(spans, F.array())).drop("steps", "placed")
+    return docs.withColumn(name, F.coalesce(F.transform("steps", describe), F.array())).drop("steps", "placed")
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Columns `doc` (the row without its text), `half` (0 or 1) and `spans`, an array of described candidates."""
+    """Columns `doc` (the row without its text), `spans`, an array of described candidates, and `sure`, the checked ones."""
     rest = [docs[c] for c in docs.columns if c != text]
     body = filled(docs[text])
-    rows = docs.select(F.struct(*rest).alias("doc"), F.pmod(F.xxhash64(body), F.lit(2)).alias("half"), body.alias("body"))
+    rows = docs.select(F.struct(*rest).alias("doc"), body.alias("body"))
     names = [f"spans{k}" for k in range(len(GENERATORS))]
     for name, generator in zip(names, GENERATORS, strict=True):
         rows = _spans(rows, name, *generator)
-    rows = rows.select("doc", "half", F.concat(*names).alias("spans"))
-    return rows.withColumn("sure", F.filter("spans", lambda s: s["valid"] & (s["loose"] == 0)))
+    rows = rows.select("doc", F.concat(*names).alias("spans"))
+    return rows.withColumn("sure", F.filter("spans", lambda s: (s["sound"] == 1) & (s["loose"] == 0)))
 
 
 def _best_split(rows: list[tuple[tuple, float, float]]) -> tuple[int, int] | None:
@@ -202,26 +213,57 @@ def boost(counts: list[tuple[tuple, int, int]]) -> tuple[float, list]:
 
 
 def calibrate(model: tuple[float, list], counts: list[tuple[tuple, int, int]]) -> dict[int, float]:
-    """Per kind, the lowest score that keeps to the precision on further counts; kinds without one select nothing."""
+    """Per kind, the score down to which candidates of each score keep to the precision, by further counts."""
     thresholds = {}
     for kind in range(len(KINDS)):
         scored = sorted(((model[0] + sum(_value(t, x) for t in model[1]), n, y) for x, n, y in counts if x[0] == kind), reverse=True)
-        seen = right = 0
-        for k, (score, n, y) in enumerate(scored):
-            seen, right = seen + n, right + y
-            last_of_score = k + 1 == len(scored) or scored[k + 1][0] < score
-            if last_of_score and seen >= LEAST_EXAMPLES and right >= PRECISION * seen:
-                thresholds[kind] = score
+        for score, same in groupby(scored, key=lambda row: row[0]):
+            _, all_of_it, personal = map(sum, zip(*same, strict=True))
+            if personal < PRECISION * all_of_it:
+                break
+            thresholds[kind] = score
     return thresholds
 
 
-def learn_trees(found: DataFrame) -> Trees:
-    """Boosted trees from all candidates of a stored table; what is collected is one row per description."""
-    each = found.select("half", F.explode("spans").alias("s")).select("half", "s.*").groupBy("half", *FEATURES)
-    rows = each.agg(F.count("*").alias("n"), F.sum(F.col("valid").cast("long")).alias("positive")).collect()
+def _card(rng: random.Random, valid: bool, gap: str) -> str:
+    digits = [rng.choice((4, 5)), *(rng.randrange(10) for _ in range(14))]
+    total = sum(d if k % 2 else d * 2 - 9 * (d > 4) for k, d in enumerate(digits))
+    text = "".join(map(str, [*digits, (-total + (0 if valid else rng.randint(1, 9))) % 10]))
+    return gap.join(text[k : k + 4] for k in range(0, 16, 4))
+
+
+def example_texts() -> list[tuple[str, int, list[int] | None]]:
+    """Sentences (text, kind, where personal data starts) made of `EXAMPLES`, the same in every run.
+
+    Where it is None, every candidate of the kind is personal data. Card numbers in a row have
+    further candidates between them, which aren't.
+    """
+    rng, rows = random.Random(1), []
+    write = {
+        "#": lambda: str(rng.randrange(10)), "~": lambda: str(rng.randint(2, 9)), "V": lambda: _card(rng, True, " "),
+        "v": lambda: _card(rng, True, ""), "X": lambda: _card(rng, False, " "), "x": lambda: _card(rng, False, ""),
+    }
+    for kind, personal, forms in EXAMPLES:
+        marks = r"([#~]|\b[VvXx]\b)" if kind == "card" else "([#~])"
+        for form in forms.split("|") * VARIANTS:
+            text, starts = "", []
+            for part in re.split(marks, form):
+                starts += [len(text)] * (kind == "card" and part in ("V", "v"))
+                text += write[part]() if part in write else part
+            rows.append((text, KINDS.index(kind), None if personal and kind != "card" else starts))
+    return rows
+
+
+def learn_trees(spark: SparkSession) -> Trees:
+    """Boosted trees from the loose candidates of the examples; what is collected is one row per description."""
+    rows = [(i // 2 % 2, *row) for i, row in enumerate(sorted(example_texts(), key=repr))]
+    found = candidates(spark.createDataFrame(rows, "part int, text string, of int, starts array<int>"))
+    each = found.select("doc.*", F.explode("spans").alias("s")).where("s.loose = 1 AND s.kind = of")
+    personal = F.coalesce(F.array_contains("starts", F.col("s.start")), F.lit(True)).cast("int")
+    counts = each.groupBy("part", *(f"s.{f}" for f in FEATURES)).agg(F.count("*").alias("n"), F.sum(personal).alias("positive")).collect()
     halves: tuple[list, list] = ([], [])
-    for r in sorted(rows):
-        halves[r["half"]].append((tuple(r[f] for f in FEATURES), r["n"], r["positive"]))
+    for r in sorted(counts):
+        halves[r["part"]].append((tuple(r[f] for f in FEATURES), r["n"], r["positive"]))
     model = boost(halves[0])
     return Trees(*model, calibrate(model, halves[1]))
 
@@ -250,7 +292,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     span overlaps. Of selected spans that overlap each other the first stays.
     """
     found = stored(candidates(docs, text))
-    model = learn_trees(found)
+    model = learn_trees(docs.sparkSession)
     slim = lambda s: F.struct(s["start"], s["kind"], s["end"])
     extra = F.filter("spans", lambda s: (s["loose"] == 1) & _selected(model, s) & ~F.exists(
         "sure", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))

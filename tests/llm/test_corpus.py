@@ -181,6 +181,16 @@ def test_cards_side_by_side_and_rewritten_addresses_are_found(spark):
         300: ["4111111111111111", "5555555555554444"], 301: ["4111 1111 1111 1111"], 302: ["10[.]0[.]0[.]7"], 303: ["a.b [at] example.org"]}
 
 
+def test_a_text_has_the_same_spans_alone_and_in_a_large_table(spark):
+    # Made-up numbers and addresses.
+    texts = ["so 4111111111111111 5555555555554444 it", "so 10[.]0[.]0[.]7 or a.b [at] example.org", "at (826) 555-4000 now", "sold 212.555.1234 units", "12 and 3.5"]
+    want = [["4111111111111111", "5555555555554444"], ["10[.]0[.]0[.]7", "a.b [at] example.org"], ["(826) 555-4000"], [], []]
+    for text, spans in zip(texts[:3], want, strict=False):
+        assert sorted(added_spans(spark, [text]).get(0, [])) == sorted(spans)
+    found = added_spans(spark, texts * 200)
+    assert all(sorted(found.get(i, [])) == sorted(want[i % 5]) for i in range(1000))
+
+
 def test_trees_find_what_counts_tell():
     # Digits 7 mark personal data, digits 5 never do.
     counts = [((3, 1, digits, 1, 0, 0, 0), 100, 100 if digits == 7 else 0) for digits in (5, 7)]
