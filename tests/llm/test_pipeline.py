@@ -7,7 +7,6 @@ import struct
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventlake.llm import packing
 from eventlake.llm.shared import stored
 
 
@@ -23,7 +22,7 @@ def test_stages_keep_clean_documents(spark, data_root):
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
 
 
-def test_copies_count_once_and_sequences_hold_their_tokens(spark):
+def test_copies_count_once_and_sequences_hold_their_tokens(spark, scratch):
     from tokenizers import Tokenizer
 
     # Made-up prose from common words; the same rows with one id, with none and with ids of their own.
@@ -35,14 +34,13 @@ def test_copies_count_once_and_sequences_hold_their_tokens(spark):
     kept = corpus_pipeline.without_near_duplicates(spark, docs.where("text IS NOT NULL"), "")
     assert sorted(r.doc_id if r.doc_id is not None else 99 for r in kept.collect()) == [*range(12), 99]
 
-    for table in (docs, docs.limit(0)):
-        staged = table
-        for _, stage in corpus_pipeline.STAGES:
-            mixed, staged = staged, stored(stage(spark, staged, ""))
+    for k, table in enumerate((docs, docs.limit(0))):
+        table.write.parquet(f"{scratch}/{k}/documents.parquet")
+        mixed = corpus_pipeline.prepared(spark, f"{scratch}/{k}")
         tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         want = sorted([*tokenizer.encode(r.text).ids, 0] for r in mixed.collect())
         found = []
-        for r in packing.token_sequences(staged).collect():
+        for r in corpus_pipeline.training_sequences(spark, f"{scratch}/{k}").collect():
             ids = struct.unpack(f"<{len(r.ids) // 4}I", r.ids)
             assert len(ids) <= 2048
             ends = [k + 1 for k, x in enumerate(ids) if x == 0]
