@@ -4,11 +4,11 @@
 gets what the one before it kept, written as Parquet and read again, so a lost
 executor costs at most one stage's work. All but the last return documents.
 
-The result has one row per piece of a document: its token ids and its place in a training
-sequence of 2048 tokens; `packing.token_sequences` joins them to whole sequences. An
-empty table gives an empty result; null texts go with the quality rules; of rows that
-share an id or have none, equal ones count once; columns other than doc_id, text and
-source may be missing, and further ones are carried along until packing.
+`run` returns where each piece of a document goes in training sequences of 2048 tokens;
+`training_sequences` returns the sequences themselves, with their token ids. An empty
+table gives an empty result; null texts go with the quality rules; of rows that share an
+id or have none, equal ones count once; columns other than doc_id, text and source may
+be missing, and further ones are carried along until packing.
 """
 
 from __future__ import annotations
@@ -44,10 +44,13 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mixing.mixed_documents(docs)
 
 
+def _tokenizer() -> str:
+    return packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training data: pieces of all documents with their token ids and places in sequences."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, packing.read_tokenizer(path), with_ids=True)
+    """Places of all documents in training sequences."""
+    return packing.pack_documents(docs, _tokenizer())
 
 
 STAGES = [
@@ -59,8 +62,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that all stages before packing keep, as often as the mix takes them."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return STAGES[-1][1](spark, prepared(spark, sf_dir), sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training data: rows (sequence_id, ids), ids being little-endian numbers of 32 bits."""
+    return packing.token_sequences(packing.pack_documents(prepared(spark, sf_dir), _tokenizer(), with_ids=True))
