@@ -17,9 +17,9 @@ def all_runs(words, least_words, least_times):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             length = end - start + period
-            shorter = any(all(words[i] == words[i + p] for i in range(start, start + length - p)) for p in range(1, period))
-            if end > start and length >= max(least_words, least_times * period) and not shorter:
-                found.append((start, length, period))
+            if end > start and length >= max(least_words, least_times * period):
+                if not any(all(words[i] == words[i + p] for i in range(start, start + length - p)) for p in range(1, period)):
+                    found.append((start, length, period))
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
 
