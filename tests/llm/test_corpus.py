@@ -253,6 +253,19 @@ def test_mix_meets_its_targets(spark):
     assert mixed.select("doc.doc_id", "copies").exceptAll(again.select("doc.doc_id", "copies")).count() == 0
 
 
+def test_mix_takes_longer_documents_more_often(spark):
+    rng = random.Random(7)
+    docs = frame(spark, [(i, " ".join("x" * rng.choice([3, 40, 500]))) for i in range(4000)], source=lambda i: "ab"[i % 2])
+    mixed = mixing.mix_sources(docs, share=0.6, lean=0.5)
+    got = {(r[0], r[1]): r[2] for r in mixed.groupBy("doc.source", "size").agg(F.avg("copies")).collect()}
+    # 500 words lie 3 doublings above 40 and 7 above 3, by powers of two.
+    for source in "ab":
+        assert got[source, 500] / got[source, 40] == pytest.approx(2**1.5, rel=0.15)
+        assert got[source, 40] / got[source, 3] == pytest.approx(2**2, rel=0.3)
+    even = mixing.mix_sources(docs, share=0.6, lean=0.0).groupBy("doc.source", "size").agg(F.avg("copies").alias("n"))
+    assert even.groupBy("source").agg(F.max("n") - F.min("n")).where("`(max(n) - min(n))` > 0.1").count() == 0
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(6)
     text = words(rng, 400)
