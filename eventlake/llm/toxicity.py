@@ -13,8 +13,9 @@ chosen by a hash of the id. Spark counts terms and votes; only terms over the
 thresholds and the sample's votes reach the Spark driver.
 
 Results for unusual rows: null, empty and wordless texts get the score of a text
-without any hit; documents without a label are not learned from; with no toxic
-example every score is 0; repeated rows are scored alike; further columns play no part.
+without any hit; documents without a label are not learned from; unless some term is in
+`LEAST_TOXIC` toxic examples, every score is 0; repeated rows are scored alike; further
+columns play no part. Of more than `MOST_TERMS` terms those in most toxic examples count.
 """
 
 from __future__ import annotations
@@ -109,7 +110,7 @@ def fit_logistic(features: np.ndarray, target: np.ndarray, ridge: float = 0.1, r
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, text="text", doc_id="doc_id", label="toxic", most_rows: int = MOST_ROWS
 ) -> Model | None:
-    """A model from the labelled documents; None if none of them is toxic. `labels` has one row per document."""
+    """A model from the labelled documents; None if no term stands out in toxic ones. `labels` has one row per document."""
     known = labels.select(labels[doc_id].alias("doc_id"), labels[label].cast("int").alias("toxic"))
     known = known.where("doc_id is not null and toxic is not null")
     share = most_rows / max(known.count(), 1)
