@@ -109,6 +109,20 @@ def test_extended_copies_link_among_documents_that_share_passages(spark):
     assert {r.doc_id: r.component_id for r in jaccard.link_documents(docs).collect()} == {i: top(i) for i in sets}
 
 
+def test_a_large_family_of_edited_copies_matches_brute_force(spark):
+    rng = random.Random(5)
+    base = words(rng, 80).split()
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(2, 5)):
+            copy[rng.randrange(80)] = words(rng, 1)
+        texts.append(" ".join(copy))
+    docs = frame(spark, enumerate(texts))
+    sets, top = brute_force_components(docs)
+    assert {r.doc_id: r.component_id for r in jaccard.link_documents(docs).collect()} == {i: top(i) for i in sets}
+
+
 def test_lines_of_many_documents_go(odd_documents):
     rows = {r.doc.doc_id: r for r in line_dedup.drop_shared_lines(odd_documents).collect()}
     assert rows[100].n_dropped == 1 and rows[100].kept_text == rows[100].doc.text.split("\n")[1]
