@@ -39,7 +39,8 @@ def _old_rows(spark: SparkSession, old_root: str, files: DataFrame, folders: lis
     rows = rows.select("*", F.element_at(steps, -3).alias("folder"), F.when(day != NULL_PARTITION, decoded_file_path(day)).alias("date_partition"))
     own = {"event_time": F.lit(None).cast("string"), "timestamp_kst": F.col("timestamp_kst"), "price": parse_price(blank_to_null("price"))}
     columns = [own.get(c, F.col(c).cast("string")).alias(c) for c in TABLE_DATA_COLUMNS]
-    return rows.join(files.select("folder", "batch"), "folder").select(*columns, "batch", "date_partition")
+    # One row per file: sent to every task, so that no old row is shuffled and no large folder gathers in one task.
+    return rows.join(F.broadcast(files.select("folder", "batch")), "folder").select(*columns, "batch", "date_partition")
 
 
 def migrate_old_output(spark: SparkSession, old_root: str, root: str, ledger_path: str, database: str, table: str,

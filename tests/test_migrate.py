@@ -41,3 +41,11 @@ def test_old_folders_are_published_once(spark, scratch, monkeypatch):
     for name in ("a +b.csv", "2024.01.csv"):
         write_file(site.land, name, HEADER, [event_line("2024-01-01 00:00:00")])
     assert site.run() == {"2024.01.csv": 1}
+
+
+def test_old_rows_are_not_shuffled(spark, scratch):
+    """A folder's rows stay in the tasks that read them, however large it is."""
+    spark.createDataFrame([], OLD_SCHEMA).write.parquet(f"{scratch}/old/a")
+    files = spark.createDataFrame([("a", "a")], "folder string, batch string")
+    plan = migrate._old_rows(spark, f"{scratch}/old", files, ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
