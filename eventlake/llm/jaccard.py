@@ -16,8 +16,8 @@ the closer their sizes are. So
    all pairs left have been compared or lie in one component.
 
 The last step misses no link, whatever the hubs found. Only prefixes and the sets of
-documents under comparison are shuffled. Which shingles are common is estimated from
-a sample of documents; that decides how much work is done, never the result.
+documents under comparison are shuffled. Which shingles are common is counted over all
+documents, by the first bits of their hashes; that decides how much work is done, never the result.
 
 Results for unusual rows: a text with one to four words has its whole word sequence
 as its only shingle; null, empty and blank texts have none and link with nothing, nor
@@ -40,8 +40,11 @@ WORDS = 5
 PERCENT = 75
 #: Hubs that a group is compared with.
 HUBS = 3
-#: One document in so many is read for common shingles; those in at least `COMMON` sample documents count.
-SAMPLE, COMMON, MOST_COMMON = 32, 4, 100_000
+#: Shingles are counted by so many first bits of their 63-bit hashes.
+BITS = 22
+#: Shingles in at least `COMMON` documents come last in the order, at most `MOST_COMMON` of them.
+COMMON, MOST_COMMON = 128, 100_000
+_COUNTS_A_ROW = 4096
 
 _random = np.random.default_rng(9)
 _BYTES = _random.integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,8 +87,12 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(starts), np.concatenate(hashes)) if starts else (none, none.astype(np.uint64))
 
 
+def _first_bits(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> np.uint64(63 - BITS)
+
+
 def shingle_sets(texts: list[bytes], common: np.ndarray | None = None) -> Iterator[np.ndarray]:
-    """For each text its distinct shingles in the global order: common ones, by a table of their first 24 bits, last."""
+    """For each text its distinct shingles in the global order: common ones, by a table of their first bits, last."""
     begin = np.cumsum([0] + [len(t) + 1 for t in texts])
     starts, words = word_hashes(b"\n".join(texts).lower())
     bounds = np.searchsorted(starts, begin)
@@ -93,7 +100,7 @@ def shingle_sets(texts: list[bytes], common: np.ndarray | None = None) -> Iterat
     runs = sum((padded[k : k + len(words)] * _PLACES[k] for k in range(WORDS)), np.zeros(len(words), np.uint64))
     runs = _mixed(runs) >> np.uint64(1)
     if common is not None:
-        runs |= common[runs >> np.uint64(39)].astype(np.uint64) << np.uint64(63)
+        runs |= common[_first_bits(runs)].astype(np.uint64) << np.uint64(63)
     for a, b in zip(bounds, bounds[1:], strict=False):
         if a == b:
             yield runs[:0]
@@ -128,16 +135,27 @@ def prefix_size(n):
 
 
 def common_shingles(rows: DataFrame) -> np.ndarray:
-    """A table of the first 24 bits of the most frequent shingles, from a sample of documents."""
+    """A table of the first bits of the most frequent shingles.
+
+    Every task counts its own documents in one array and sends it on in parts, which are added up.
+    """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << BITS, np.int32)
         for batch in batches:
             for texts in _batches_of_texts(batch.column(0)):
-                found = np.concatenate(list(shingle_sets(texts)))
-                yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(39)).astype(np.int64))], names=["bits"])
-
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
-    counts = sample.mapInArrow(read, "bits long").groupBy("bits").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON)
-    table = np.zeros(1 << 24, bool)
+                np.add.at(counts, _first_bits(np.concatenate(list(shingle_sets(texts)))), 1)
+        parts = counts.reshape(-1, _COUNTS_A_ROW)
+        filled_parts = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(filled_parts, pa.int32()), pa.array([p.tobytes() for p in parts[filled_parts]], pa.binary())], names=["part", "counts"])
+
+    def add(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        total = sum((np.frombuffer(p.as_py(), np.int32) for p in parts.column("counts")), np.zeros(_COUNTS_A_ROW, np.int64))
+        often = np.flatnonzero(total >= COMMON)
+        return pa.table({"bits": pa.array(often + key[0].as_py() * _COUNTS_A_ROW, pa.int64()), "n": pa.array(total[often], pa.int64())})
+
+    counts = rows.select("text").mapInArrow(read, "part int, counts binary").groupBy("part").applyInArrow(add, "bits long, n long")
+    table = np.zeros(1 << BITS, bool)
     table[[r["bits"] for r in counts.orderBy(F.desc("n"), "bits").limit(MOST_COMMON).collect()]] = True
     return table
 
@@ -147,7 +165,7 @@ def _read_sets(rows: DataFrame, common: np.ndarray) -> DataFrame:
     bits = np.flatnonzero(common)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << 24, bool)
+        table = np.zeros(1 << BITS, bool)
         table[bits] = True
         for batch in batches:
             at = 0

@@ -123,6 +123,16 @@ def test_a_large_family_of_edited_copies_matches_brute_force(spark):
     assert {r.doc_id: r.component_id for r in jaccard.link_documents(docs).collect()} == {i: top(i) for i in sets}
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    """A phrase in enough documents is common, whatever their ids are; one in fewer documents is not."""
+    often, seldom = "one two three four five", "six seven eight nine ten"
+    bits = [int(next(jaccard.shingle_sets([t.encode()]))[0] >> (63 - jaccard.BITS)) for t in (often, seldom)]
+    for doc_id in range(3):
+        texts = [often] * jaccard.COMMON + [seldom] * (jaccard.COMMON - 1) + [None, ""]
+        rows = frame(spark, [(doc_id, t) for t in texts]).fillna({"text": ""}).repartition(3)
+        assert jaccard.common_shingles(rows)[bits].tolist() == [True, False]
+
+
 def test_lines_of_many_documents_go(odd_documents):
     rows = {r.doc.doc_id: r for r in line_dedup.drop_shared_lines(odd_documents).collect()}
     assert rows[100].n_dropped == 1 and rows[100].kept_text == rows[100].doc.text.split("\n")[1]
