@@ -94,16 +94,20 @@ def _files(rows: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, files: DataFrame, max_rows: int) -> DataFrame:
+    """Located rows with the number of their new file; the list of old files goes to every task, so no row is shuffled for it."""
+    number = F.floor((F.col("before") + F.col("row")) / max_rows).cast("int").alias("file_number")
+    return rows.join(F.broadcast(files.select("file", "before")), "file").select(*TABLE_SCHEMA.names, number)
+
+
 def _rewrite(spark: SparkSession, root: str, database: str, table: str, partitions: list[Partition], max_rows: int,
              codec: str, stays: Column | None = None) -> None:
     """Write partitions anew, without the rows for which `stays` is false; those left without rows go."""
     for some in batched(partitions, PARTITIONS_AT_ONCE):
         folders = [escape_glob(_folder(root, p)) for p in some]
         rows = spark.read.schema(TABLE_SCHEMA).option("basePath", root).parquet(*folders)
-        before = _files(rows, max_rows).select("file", "before")
         kept = _located(rows) if stays is None else _located(rows).where(stays)
-        number = F.floor((F.col("before") + F.col("row")) / max_rows).cast("int").alias("file_number")
-        kept.join(before, "file").select(*TABLE_SCHEMA.names, number).write.mode("overwrite").parquet(_copy_path(root))
+        _numbered(kept, _files(rows, max_rows), max_rows).write.mode("overwrite").parquet(_copy_path(root))
         _note(spark, root, "copied")
         _put_in_place(spark, root, database, table, max_rows, codec)
 

@@ -3,7 +3,10 @@
 import os
 
 from eventlake.operators.curate import curate_events
+from eventlake.operators.reports import changed_lines
 from eventlake.plans.ingest import ingest, read_day
+from eventlake.plans.rewrite import _files, _located, _numbered
+from eventlake.schema import TABLE_SCHEMA
 from eventlake.sources.events import read_raw_events
 from tests.landing import HEADER, event_line, write_file
 
@@ -72,3 +75,16 @@ def test_reports_aggregate_before_shuffling(spark):
     assert {r.date_partition: r.n_rows for r in shared_days(rows, files).collect()} == {
         "2024/01/01": 334, "2024/01/02": 666,
     }
+
+
+def test_comparing_and_rewriting_join_without_a_shuffle(spark, scratch):
+    """Neither the published rows of the compared batches nor those that get new files are shuffled for a join with few rows."""
+    spark.createDataFrame([], TABLE_SCHEMA).write.parquet(f"{scratch}/rows")
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(f"{scratch}/rows")
+    with_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_text(changed_lines(rows, rows)), plan_text(_numbered(_located(rows), _files(rows, 10), 10))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
