@@ -39,6 +39,8 @@ def writer_options(codec: str = DEFAULT_CODEC, max_records_per_file: int = DEFAU
         # Lets a search for one user skip row groups; Parquet writes it only where a column's dictionary can't tell.
         "parquet.bloom.filter.enabled#user_id": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
+        # Filters from 1 MB down to 2 KB are tried, so that a day with few users gets a small one.
+        "parquet.bloom.filter.candidates.number#user_id": "10",
     }
 
 

@@ -139,3 +139,11 @@ def test_lookup_skips_row_groups(spark, scratch):
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 500
     assert spark.table(table_name(site.db, site.table)).count() == 8 * 500 - 1
+
+
+def test_days_with_few_users_get_small_files(spark, scratch):
+    site = Site(spark, scratch)
+    write_file(site.land, "few.csv", HEADER, [event_line("2024-01-01 00:00:00", user=str(u)) for u in range(100)])
+    site.run()
+    [file] = site.data_files()
+    assert os.path.getsize(file) < 10_000
