@@ -1,6 +1,7 @@
 """Compaction and erasure on small made-up landing files, also when a run stops on its way."""
 
 import os
+import re
 import shutil
 from collections import Counter
 
@@ -12,6 +13,7 @@ from eventlake.operators.ledger import read_ledger
 from eventlake.plans import rewrite
 from eventlake.plans.ingest import LoadSettings
 from eventlake.plans.rewrite import compact_table, erase_users, find_user_rows
+from eventlake.sinks.parquet import read_output
 from tests.landing import HEADER, event_line, write_file
 from tests.test_load import Site
 
@@ -141,6 +143,25 @@ def test_lookup_skips_row_groups(spark, scratch):
     assert spark.table(table_name(site.db, site.table)).count() == 8 * 500 - 1
 
 
+def test_emptied_partitions_leave_the_catalog_together(spark, site, monkeypatch):
+    """User 7 is alone on one day of both batches; the two days go from the catalog in one statement."""
+    statements, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda session, text, *args, **kw: statements.append(text) or sql(session, text, *args, **kw))
+    erase_users(spark, site.root, site.db, site.table, ["7"])
+    assert len([s for s in statements if " DROP " in s]) == 1
+    assert not [p for p in site.partitions() if "2024/01/05" in str(p)]
+
+
+def test_a_rewrite_opens_only_its_partitions(spark, site):
+    """Partitions are chosen among files that were listed once, names with special characters and the null day included."""
+    output = read_output(spark, site.root)
+    for wanted in ([("a [1]", "2024/01/01"), ("b,c", None)], [("b,c", "2024/01/05")]):
+        chosen = output.where(rewrite._of_partitions(wanted))
+        assert {tuple(r) for r in chosen.select("batch", "date_partition").distinct().collect()} == set(wanted)
+        plan = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        assert re.search(r"PartitionFilters: \[\(?concat_ws", chosen._jdf.queryExecution().explainString(plan))
+
+
 def test_days_with_few_users_get_small_files(spark, scratch):
     site = Site(spark, scratch)
     write_file(site.land, "few.csv", HEADER, [event_line("2024-01-01 00:00:00", user=str(u)) for u in range(100)])
